@@ -1,0 +1,70 @@
+"""Check queries in DuckDB SQL for the dashboard datasets."""
+
+from __future__ import annotations
+
+from fleetmart.plans.gold_sql import AGG_PERFIL_CARTEIRA_SQL, AGG_RANKING_PARCEIROS_SQL, AGG_STATUS_OPERACAO_SQL
+
+PARTNER_EFFICIENCY_SQL = f"""
+WITH r AS ({AGG_RANKING_PARCEIROS_SQL}),
+t AS (
+  SELECT nome_instalador, cidade_base, uf, empresa_credenciada, qtd_instalados, qtd_pendentes,
+         CASE WHEN qtd_instalados + qtd_pendentes = 0 THEN NULL
+              ELSE CAST(qtd_instalados AS DOUBLE) / (qtd_instalados + qtd_pendentes) END AS taxa_eficiencia
+  FROM r
+)
+SELECT *, CAST(rank() OVER (ORDER BY taxa_eficiencia DESC NULLS LAST) AS INTEGER) AS posicao FROM t
+"""
+
+STATE_BOTTLENECKS_SQL = f"""
+WITH s AS ({AGG_STATUS_OPERACAO_SQL})
+SELECT uf_entrega, total_veiculos, qtd_em_transito, qtd_estoque_parado,
+       CASE WHEN total_veiculos = 0 THEN NULL ELSE CAST(qtd_em_transito AS DOUBLE) / total_veiculos END
+         AS share_em_transito,
+       CASE WHEN total_veiculos = 0 THEN NULL ELSE CAST(qtd_estoque_parado AS DOUBLE) / total_veiculos END
+         AS share_estoque_parado
+FROM s
+"""
+
+OPERATIONS_FUNNEL_SQL = f"""
+WITH s AS ({AGG_STATUS_OPERACAO_SQL}),
+t AS (SELECT coalesce(sum(qtd_instalados), 0) AS i, coalesce(sum(qtd_estoque_parado), 0) AS w,
+             coalesce(sum(qtd_em_transito), 0) AS tr FROM s),
+st AS (
+  SELECT 'ENVIADO' AS etapa, 1 AS ordem, CAST(i + w + tr AS BIGINT) AS total FROM t
+  UNION ALL SELECT 'ENTREGUE', 2, CAST(i + w AS BIGINT) FROM t
+  UNION ALL SELECT 'INSTALADO', 3, CAST(i AS BIGINT) FROM t
+)
+SELECT etapa, CAST(ordem AS INTEGER) AS ordem, total,
+       CASE WHEN lag(total) OVER (ORDER BY ordem) = 0 THEN NULL
+            ELSE CAST(total AS DOUBLE) / lag(total) OVER (ORDER BY ordem) END AS conversao
+FROM st
+"""
+
+COST_AUDIT_SQL = f"""
+WITH r AS ({AGG_RANKING_PARCEIROS_SQL})
+SELECT nome_instalador, cidade_base, uf, empresa_credenciada, total_ordens_servico, qtd_instalados,
+       valor_total_repassado,
+       CASE WHEN total_ordens_servico = 0 THEN NULL
+            ELSE CAST(valor_total_repassado AS DOUBLE) / total_ordens_servico END AS ticket_medio,
+       CASE WHEN qtd_instalados = 0 THEN NULL
+            ELSE CAST(valor_total_repassado AS DOUBLE) / qtd_instalados END AS custo_por_instalacao
+FROM r
+"""
+
+TOP_INSTALLERS_BY_STATE_SQL = f"""
+WITH r AS ({AGG_RANKING_PARCEIROS_SQL}),
+p AS (SELECT *, CAST(rank() OVER (PARTITION BY uf ORDER BY qtd_instalados DESC) AS INTEGER) AS posicao FROM r)
+SELECT uf, posicao, nome_instalador, cidade_base, empresa_credenciada, qtd_instalados FROM p WHERE posicao <= 3
+"""
+
+PORTFOLIO_ROLLUP_SQL = f"""
+WITH p AS ({AGG_PERFIL_CARTEIRA_SQL})
+SELECT CAST(CASE grouping(mes_referencia, uf, linha_veiculo) WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END
+            AS INTEGER) AS nivel,
+       mes_referencia, uf, linha_veiculo,
+       CAST(sum(total_contratos) AS BIGINT) AS total_contratos,
+       CAST(sum(contratos_ativos) AS BIGINT) AS contratos_ativos,
+       CAST(sum(contratos_cancelados) AS BIGINT) AS contratos_cancelados,
+       CAST(sum(valor_total_fipe_protegido) AS DECIMAL(38,9)) AS valor_total_fipe_protegido
+FROM p GROUP BY ROLLUP (mes_referencia, uf, linha_veiculo)
+"""
