@@ -15,7 +15,8 @@ from fleetmart.plans import analytics, audits, dashboards, silver
 from fleetmart.plans.refresh import WarehouseBuild
 from fleetmart.plans.refresh import refresh_warehouse as _refresh
 from fleetmart.session import run_folder
-from fleetmart.sources.bronze import Bronze
+from fleetmart.sources import csv_ingest
+from fleetmart.sources.bronze import COLUMNS, Bronze
 from fleetmart.sources.export import csv_lines, write_lines
 from fleetmart.sources.warehouse import Warehouse
 
@@ -285,3 +286,33 @@ def approx_devices_by_state_month(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_models(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_top_models(Bronze(spark, root).associados())
+
+
+# ---------------------------------------------------------------- CSV ingest
+
+def _ingest(spark: SparkSession, root: str, table: str) -> DataFrame:
+    lines = Bronze(spark, root).arquivos_csv()
+    return csv_ingest.ingest_csv(lines, table, Warehouse.for_run(spark, "ingest"))
+
+
+def ingest_associados_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Valid rows of the delivered associados files, line number as text.
+
+    The file's own ``linha`` column (vehicle class) is kept in the bronze
+    table; in this listing ``linha`` is the line number.
+    """
+    rows = _ingest(spark, root, "associados")
+    return rows.select("arquivo", F.col("linha_arquivo").cast("string").alias("linha"),
+                       *[c for c in COLUMNS["associados"] if c != "linha"])
+
+
+def ingest_base_frota_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Valid rows of the delivered base_frota files."""
+    rows = _ingest(spark, root, "base_frota")
+    return rows.select("arquivo", F.col("linha_arquivo").alias("linha"), *COLUMNS["base_frota"])
+
+
+def ingest_instaladores_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Valid rows of the delivered instaladores files."""
+    rows = _ingest(spark, root, "instaladores")
+    return rows.select("arquivo", F.col("linha_arquivo").alias("linha"), *COLUMNS["instaladores"])
