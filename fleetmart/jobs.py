@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.plans import analytics, audits, dashboards, silver
+from fleetmart.plans import analytics, audits, dashboards, graphs, silver
 from fleetmart.plans.refresh import WarehouseBuild
 from fleetmart.plans.refresh import refresh_warehouse as _refresh
 from fleetmart.session import run_folder
@@ -316,3 +316,13 @@ def ingest_instaladores_csv(spark: SparkSession, root: str) -> DataFrame:
     """Valid rows of the delivered instaladores files."""
     rows = _ingest(spark, root, "instaladores")
     return rows.select("arquivo", F.col("linha_arquivo").alias("linha"), *COLUMNS["instaladores"])
+
+
+# ---------------------------------------------------------------- linked groups
+
+def member_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.member_entity_resolution(Bronze(spark, root).associados())
+
+
+def device_plate_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.device_plate_components(Bronze(spark, root).base_frota())
