@@ -19,6 +19,7 @@ from fleetmart.sources import csv_ingest
 from fleetmart.sources.bronze import COLUMNS, Bronze
 from fleetmart.sources.export import csv_lines, write_lines
 from fleetmart.sources.warehouse import Warehouse
+from fleetmart.streaming import jobs as streaming
 
 
 def _build(spark: SparkSession, root: str) -> WarehouseBuild:
@@ -326,3 +327,49 @@ def member_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 def device_plate_components(spark: SparkSession, root: str) -> DataFrame:
     return graphs.device_plate_components(Bronze(spark, root).base_frota())
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_files(root: str, table: str) -> str:
+    # A glob that matches exactly the table's Parquet file or folder.
+    return f"{root}/{table}[.]parquet"
+
+
+def _stream_paths(spark: SparkSession, purpose: str) -> streaming.StreamPaths:
+    return streaming.StreamPaths(run_folder(spark, purpose))
+
+
+def stream_latest_fleet_status(spark: SparkSession, root: str) -> DataFrame:
+    """Current-status table: each raw plate's latest logistics report, maintained from the stream."""
+    paths = _stream_paths(spark, "fleet-status")
+    streaming.latest_fleet_status(spark, _stream_files(root, "base_frota"), paths)
+    return streaming.fleet_status_table(spark, paths)
+
+
+def stream_status_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current tracker status counts per state, moved as plates' latest reports change."""
+    paths = _stream_paths(spark, "fleet-status")
+    streaming.latest_fleet_status(spark, _stream_files(root, "base_frota"), paths)
+    return streaming.status_counts_table(spark, paths)
+
+
+def stream_daily_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Reports and distinct plates per load day and state, from the logistics stream."""
+    paths = _stream_paths(spark, "daily-loads")
+    streaming.daily_loads(spark, _stream_files(root, "base_frota"), paths)
+    return streaming.daily_loads_table(spark, paths)
+
+
+def stream_dim_dispositivos(spark: SparkSession, root: str) -> DataFrame:
+    """Device dimension maintained from the logistics stream."""
+    paths = _stream_paths(spark, "devices")
+    streaming.device_dimension(spark, _stream_files(root, "base_frota"), paths)
+    return streaming.keyed_table(spark, paths.table("dim_dispositivos"))
+
+
+def stream_upsert_dim_associados(spark: SparkSession, root: str) -> DataFrame:
+    """Member dimension kept current from the contract-load stream."""
+    paths = _stream_paths(spark, "members")
+    streaming.member_dimension(spark, _stream_files(root, "associados"), paths)
+    return streaming.keyed_table(spark, paths.table("dim_associados"))

@@ -111,10 +111,8 @@ def dim_instaladores_nome_cidade(instaladores: DataFrame, at: datetime | None =
 
 # ---------------------------------------------------------------- members
 
-def dim_associados(associados: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Latest cleaned record per taxpayer number (digits only; NULL is one member)."""
-    keyed = associados.withColumn("_cpf", digits_only("cpf"))
-    latest = keep_latest(keyed, ["_cpf"], derived=["_cpf"])
+def member_columns(latest: DataFrame, processed_at: Column) -> DataFrame:
+    """The member dimension's columns from one raw row per cleaned taxpayer number (``_cpf``)."""
     return latest.select(
         hex_md5("_cpf").alias("id_associado"),
         person_name("associado").alias("nome_associado"),
@@ -124,10 +122,17 @@ def dim_associados(associados: DataFrame, at: datetime | None = None) -> DataFra
         low("email").alias("email"),
         up("estado").alias("UF"),
         title("cidade").alias("cidade"),
-        run_time(at).alias("processed_at"),
+        processed_at.alias("processed_at"),
     )
 
 
+def dim_associados(associados: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Latest cleaned record per taxpayer number (digits only; NULL is one member)."""
+    keyed = associados.withColumn("_cpf", digits_only("cpf"))
+    latest = keep_latest(keyed, ["_cpf"], derived=["_cpf"])
+    return member_columns(latest, run_time(at))
+
+
 # ---------------------------------------------------------------- vehicles
 
 def brand_entries(ref_marcas: DataFrame) -> DataFrame:
