@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.plans import analytics, audits, dashboards, graphs, silver
+from fleetmart.plans import analytics, audits, dashboards, graphs, learning, silver
 from fleetmart.plans.refresh import WarehouseBuild
 from fleetmart.plans.refresh import refresh_warehouse as _refresh
 from fleetmart.session import run_folder
@@ -373,3 +373,20 @@ def stream_upsert_dim_associados(spark: SparkSession, root: str) -> DataFrame:
     paths = _stream_paths(spark, "members")
     streaming.member_dimension(spark, _stream_files(root, "associados"), paths)
     return streaming.keyed_table(spark, paths.table("dim_associados"))
+
+
+# ---------------------------------------------------------------- learned estimates
+
+def predict_cancellation(spark: SparkSession, root: str) -> DataFrame:
+    build = _build(spark, root)
+    return learning.predict_cancellation(build.fct_instalacoes(), build.dim_veiculos(), build.dim_associados())
+
+
+def predict_install_days(spark: SparkSession, root: str) -> DataFrame:
+    build = _build(spark, root)
+    return learning.predict_install_days(build.fct_instalacoes(), build.dim_veiculos())
+
+
+def infer_brand_from_model(spark: SparkSession, root: str) -> DataFrame:
+    bronze = Bronze(spark, root)
+    return learning.infer_brand_from_model(bronze.associados(), bronze.ref_marcas())
