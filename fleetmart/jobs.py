@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.plans import analytics, audits, dashboards, graphs, learning, silver
+from fleetmart.plans import analytics, audits, dashboards, graphs, incremental, learning, silver
 from fleetmart.plans.refresh import WarehouseBuild
 from fleetmart.plans.refresh import refresh_warehouse as _refresh
 from fleetmart.session import run_folder
@@ -390,3 +390,15 @@ def predict_install_days(spark: SparkSession, root: str) -> DataFrame:
 def infer_brand_from_model(spark: SparkSession, root: str) -> DataFrame:
     bronze = Bronze(spark, root)
     return learning.infer_brand_from_model(bronze.associados(), bronze.ref_marcas())
+
+
+# ---------------------------------------------------------------- incremental fact
+
+def incremental_fct_instalacoes(spark: SparkSession, root: str) -> DataFrame:
+    """Installation fact built from rows loaded up to 60% of the load history, then brought
+    up to date in two increments (to 80%, then to the latest load)."""
+    bronze = Bronze(spark, root)
+    state = incremental.IncrementalFact(spark, run_folder(spark, "incremental"))
+    for upper in incremental.load_time_cuts(bronze, [0.6, 0.8]):
+        state.apply(bronze, upper)
+    return state.fact()
