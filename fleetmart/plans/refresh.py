@@ -8,6 +8,8 @@ lineage between layers, so a lost executor recomputes at most one layer.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,25 +22,65 @@ SILVER_TABLES = ["dim_instaladores", "dim_associados", "dim_veiculos", "dim_disp
 GOLD_TABLES = ["agg_perfil_carteira", "agg_status_operacao", "agg_ranking_parceiros"]
 
 
+# Tables each warehouse table reads; the others read bronze only.
+DEPENDENCIES = {
+    "fct_instalacoes": ["dim_veiculos", "dim_instaladores"],
+    "fct_instalacoes_placa_limpa": ["dim_veiculos_por_placa", "dim_instaladores"],
+    "agg_perfil_carteira": ["fct_instalacoes", "dim_veiculos", "dim_associados"],
+    "agg_status_operacao": ["fct_instalacoes"],
+    "agg_ranking_parceiros": ["fct_instalacoes", "dim_instaladores"],
+}
+
+
 class WarehouseBuild:
     """Builds warehouse tables on demand, each written once per build and then read back.
 
-    Asking for the fact builds (and writes) the dimensions it reads first;
-    asking for an aggregate builds the silver tables it reads.
+    Asking for a table first builds what it reads, level by level; tables of
+    one level do not depend on each other and are written by concurrent Spark
+    jobs (the four dimensions, for instance), which keeps the executors busy
+    while small jobs finish.
     """
 
     def __init__(self, spark: SparkSession, bronze_root: str, warehouse: Warehouse | None = None,
-                 at: datetime | None = None):
+                 at: datetime | None = None, parallelism: int = 4):
         self.spark = spark
         self.bronze = Bronze(spark, bronze_root)
         self.warehouse = warehouse or Warehouse.for_run(spark)
         self.at = at
+        self.parallelism = parallelism
         self._built: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def _table(self, layer: str, name: str, make) -> DataFrame:
-        if name not in self._built:
-            self._built[name] = self.warehouse.replace(make(), layer, name)
-        return self._built[name]
+        with self._lock:
+            if name in self._built:
+                return self._built[name]
+        self.ensure([d for d in DEPENDENCIES.get(name, [])])
+        table = self.warehouse.replace(make(), layer, name)
+        with self._lock:
+            self._built.setdefault(name, table)
+            return self._built[name]
+
+    def ensure(self, names: list[str]) -> None:
+        """Build ``names`` and everything they read, running independent tables concurrently."""
+        needed: set[str] = set()
+        stack = list(names)
+        while stack:
+            n = stack.pop()
+            if n not in needed:
+                needed.add(n)
+                stack.extend(DEPENDENCIES.get(n, []))
+        while True:
+            with self._lock:
+                missing = [n for n in needed if n not in self._built]
+            if not missing:
+                return
+            ready = [n for n in missing if all(d in self._built for d in DEPENDENCIES.get(n, []))]
+            if len(ready) == 1:
+                getattr(self, ready[0])()
+                continue
+            with ThreadPoolExecutor(max_workers=min(self.parallelism, len(ready))) as pool:
+                list(pool.map(lambda n: getattr(self, n)(), sorted(ready)))
 
     # silver
     def dim_instaladores(self) -> DataFrame:
@@ -97,8 +139,7 @@ def refresh_warehouse(spark: SparkSession, bronze_root: str, warehouse: Warehous
     failure writes the same rows again (only ``processed_at`` moves).
     """
     build = WarehouseBuild(spark, bronze_root, warehouse, at)
-    counts = []
-    for name in SILVER_TABLES + GOLD_TABLES:
-        table = getattr(build, name)()
-        counts.append((name, table.count()))
+    build.ensure(SILVER_TABLES)
+    build.ensure(GOLD_TABLES)
+    counts = [(name, getattr(build, name)().count()) for name in SILVER_TABLES + GOLD_TABLES]
     return spark.createDataFrame(counts, "tabela string, linhas bigint")

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmart.functions import (
@@ -148,17 +148,14 @@ def resolve_brands(vehicles: DataFrame, key: str, ref_marcas: DataFrame, how: st
 
     ``vehicles`` must have one row per ``key``. The longest matching keyword
     wins, then the smallest brand, NULL brands last. A model without any match
-    gets NULL.
+    gets NULL. The matched pairs stay partitioned by ``key`` (the broadcast
+    match keeps the vehicles' partitioning), so the pick is a local sort.
     """
     texts = vehicles.withColumn("_km", alphanumeric_key("modelo"))
     matched = match_keywords(texts, "_km", brand_entries(ref_marcas), "_kw", how=how)
-    rank = F.struct((-F.length("_kw")).alias("l"), F.col("_brand").isNull().alias("n"), F.col("_brand").alias("b"))
-    row_cols = [c for c in vehicles.columns if c != key]
-    best = matched.groupBy(key).agg(
-        F.min_by(F.struct(*[F.col(c) for c in row_cols]), F.struct(rank, F.col("_km"))).alias("_row"),
-        F.min_by(F.col("_brand"), rank).alias("_dict_brand"),
-    )
-    return best.select(key, *[F.col("_row")[c].alias(c) for c in row_cols], "_dict_brand")
+    best = Window.partitionBy(key).orderBy(F.length("_kw").desc_nulls_last(), F.col("_brand").asc_nulls_last())
+    return (matched.withColumn("_pick", F.row_number().over(best)).where(F.col("_pick") == 1)
+            .select(*vehicles.columns, F.col("_brand").alias("_dict_brand")))
 
 
 def _vehicle_columns(rows: DataFrame, at: datetime | None, with_origin: bool = False) -> DataFrame:
