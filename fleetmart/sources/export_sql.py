@@ -1,0 +1,69 @@
+"""Check queries in DuckDB SQL for the CSV export jobs: the expected lines of each file."""
+
+from __future__ import annotations
+
+from fleetmart.plans.gold_sql import AGG_PERFIL_CARTEIRA_SQL, AGG_RANKING_PARCEIROS_SQL, AGG_STATUS_OPERACAO_SQL
+from fleetmart.plans.sqlparts import strip
+
+
+def _quote(x: str) -> str:
+    return (f"CASE WHEN contains({x}, ',') OR contains({x}, '\"') OR contains({x}, chr(10)) "
+            f"OR contains({x}, chr(13)) OR {strip(x)} <> {x} "
+            f"THEN '\"' || replace({x}, '\"', '\"\"') || '\"' ELSE {x} END")
+
+
+def _text(c: str) -> str:
+    return f"coalesce({_quote(c)}, '')"
+
+
+def _count(c: str) -> str:
+    return f"coalesce(CAST({c} AS VARCHAR), '')"
+
+
+def _money(c: str) -> str:
+    return f"coalesce(rtrim(rtrim(CAST(CAST({c} AS DECIMAL(38,9)) AS VARCHAR), '0'), '.'), '')"
+
+
+def _mean(c: str) -> str:
+    return f"coalesce(CASE WHEN round({c}, 1) = 0 THEN '0.0' ELSE printf('%.1f', round({c}, 1)) END, '')"
+
+
+def _lines(source: str, fields: list[tuple[str, str]], order: str) -> str:
+    header = ",".join(name for name, _ in fields)
+    body = " || ',' || ".join(fmt(name) for name, fmt in fields)
+    return f"""
+SELECT CAST(1 AS BIGINT) AS linha, '{header}' AS texto
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY {order}) + 1 AS BIGINT) AS linha, {body} AS texto
+FROM ({source}) r
+"""
+
+
+_RANKING_FIELDS = [("nome_instalador", _text), ("cidade_base", _text), ("uf", _text), ("empresa_credenciada", _text),
+                   ("total_ordens_servico", _count), ("qtd_instalados", _count), ("qtd_pendentes", _count),
+                   ("qtd_removidos", _count), ("valor_total_repassado", _money), ("qtd_em_transito", _count),
+                   ("qtd_entregues", _count), ("media_dias_transporte", _mean), ("media_dias_instalacao", _mean)]
+
+EXPORT_RANKING_CSV_SQL = _lines(
+    AGG_RANKING_PARCEIROS_SQL, _RANKING_FIELDS,
+    "qtd_instalados DESC, nome_instalador ASC NULLS FIRST, cidade_base ASC NULLS FIRST, uf ASC NULLS FIRST, "
+    "empresa_credenciada ASC NULLS FIRST")
+
+_PORTFOLIO = _lines(
+    AGG_PERFIL_CARTEIRA_SQL,
+    [("mes_referencia", _text), ("uf", _text), ("linha_veiculo", _text), ("total_contratos", _count),
+     ("contratos_ativos", _count), ("contratos_cancelados", _count), ("valor_total_fipe_protegido", _money)],
+    "mes_referencia DESC NULLS LAST, uf ASC NULLS FIRST, contratos_ativos DESC NULLS LAST, "
+    "linha_veiculo ASC NULLS FIRST")
+
+_STATUS = _lines(
+    AGG_STATUS_OPERACAO_SQL,
+    [("uf_entrega", _text), ("qtd_em_transito", _count), ("qtd_estoque_parado", _count),
+     ("qtd_instalados", _count), ("qtd_risco_termo", _count), ("total_veiculos", _count)],
+    "qtd_instalados DESC NULLS LAST, uf_entrega ASC NULLS FIRST")
+
+EXPORT_GOLD_CSV_SQL = f"""
+SELECT 'agg_perfil_carteira.csv' AS arquivo, linha, texto FROM ({_PORTFOLIO})
+UNION ALL
+SELECT 'agg_status_operacao.csv' AS arquivo, linha, texto FROM ({_STATUS})
+"""

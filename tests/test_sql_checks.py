@@ -6,6 +6,7 @@ import pytest
 
 from fleetmart import jobs
 from fleetmart.plans import analytics_sql, audits_sql, dashboards_sql, gold_sql, silver_sql
+from fleetmart.sources import export_sql
 
 from conftest import assert_same_rows
 
@@ -53,6 +54,8 @@ CHECKS = {
     "cancellation_by_brand": analytics_sql.CANCELLATION_BY_BRAND_SQL,
     "member_360": analytics_sql.MEMBER_360_SQL,
     "installer_coverage_by_state": analytics_sql.INSTALLER_COVERAGE_BY_STATE_SQL,
+    "export_ranking_csv": export_sql.EXPORT_RANKING_CSV_SQL,
+    "export_gold_csv": export_sql.EXPORT_GOLD_CSV_SQL,
 }
 
 CORE = ["dim_instaladores", "dim_associados", "dim_veiculos", "dim_dispositivos", "fct_instalacoes",
