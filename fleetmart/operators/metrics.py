@@ -32,3 +32,12 @@ def dense_position(df: DataFrame, metric: str, partition: list[str] | None = Non
     """
     spec = Window.partitionBy(*(partition or [])).orderBy(F.col(metric).desc_nulls_last())
     return df.withColumn(name, F.rank().over(spec).cast("int"))
+
+
+def order_report(df: DataFrame, order: list, name: str = "posicao") -> DataFrame:
+    """Sort a report and number its rows 1, 2, ... in that order (a report-sized table).
+
+    ``order`` holds Columns with their direction (ascending puts NULL first,
+    descending puts it last, unless stated otherwise).
+    """
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int")).orderBy(name)

@@ -7,6 +7,7 @@ strip leading zeros from taxpayer numbers and device numbers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Column names of each bronze table, in table order.
@@ -68,3 +69,26 @@ class Bronze:
 
     def arquivos_csv(self) -> DataFrame:
         return self.read("arquivos_csv")
+
+
+def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Delivered CSV files of a bronze table, read with its declared columns as text.
+
+    Files have a header; fields may be quoted with doubled inner quotes; an
+    empty field, quoted or not, is NULL; nothing is trimmed. The load time
+    ``ingested_at`` ('yyyy-MM-dd HH:mm:ss.SSSSSS UTC') is read from the file
+    when present and stamped with the read time otherwise.
+    """
+    text = T.StructType([T.StructField(c, T.StringType()) for c in COLUMNS[table]])
+    raw = spark.read.csv(path, schema=text, header=True, quote='"', escape='"', encoding="UTF-8",
+                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                         enforceSchema=False, multiLine=False)
+    cols = []
+    for c in COLUMNS[table]:
+        value = F.when(F.col(c) != "", F.col(c))
+        if c == "ingested_at":
+            instant = F.concat(F.regexp_replace(value, r" UTC$", ""), F.lit("+00:00"))
+            value = F.coalesce(F.try_to_timestamp(instant, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")),
+                               F.current_timestamp())
+        cols.append(value.alias(c))
+    return raw.select(*cols)
