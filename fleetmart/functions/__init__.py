@@ -24,6 +24,9 @@ from fleetmart.functions.values import (
     parse_date,
     parse_money,
     recode,
+    utc_date,
+    utc_month,
+    utc_wall_clock,
 )
 
 __all__ = [
@@ -48,4 +51,7 @@ __all__ = [
     "strip",
     "title",
     "up",
+    "utc_date",
+    "utc_month",
+    "utc_wall_clock",
 ]

@@ -80,3 +80,18 @@ def hex_md5(c: str | Column) -> Column:
 def composite_md5(*cols: str | Column) -> Column:
     """MD5 of the concatenation of the parts, NULL when any part is NULL."""
     return F.md5(F.concat(*[col(x) for x in cols]))
+
+
+def utc_wall_clock(ts: str | Column) -> Column:
+    """A timestamp's UTC wall-clock time, whatever the session time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), col(ts))
+
+
+def utc_month(ts: str | Column) -> Column:
+    """'yyyy-MM' of a timestamp in UTC."""
+    return F.date_format(utc_wall_clock(ts), "yyyy-MM")
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp."""
+    return F.to_date(utc_wall_clock(ts))

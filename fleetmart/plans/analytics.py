@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmart.functions import days_between, digits_only, month_key, parse_date, plate, up
+from fleetmart.functions import days_between, digits_only, month_key, parse_date, plate, up, utc_date, utc_month
 from fleetmart.operators.metrics import count_when, safe_ratio
 from fleetmart.plans.gold import CANCELLED, LIVE
 from fleetmart.sources.bronze import BASE_FROTA
@@ -68,8 +68,8 @@ def monthly_churn(associados: DataFrame) -> DataFrame:
                  .groupBy("_p").agg(F.min("ingested_at").alias("start"),
                                     F.min(F.when(up("situacao") == CANCELLED, F.col("ingested_at"))).alias("cancel")))
     events = per_plate.select(F.explode(F.array(
-        F.struct(month_key("start").alias("mes"), F.lit(1).alias("novo"), F.lit(0).alias("cancelado")),
-        F.struct(month_key("cancel").alias("mes"), F.lit(0).alias("novo"), F.lit(1).alias("cancelado")),
+        F.struct(utc_month("start").alias("mes"), F.lit(1).alias("novo"), F.lit(0).alias("cancelado")),
+        F.struct(utc_month("cancel").alias("mes"), F.lit(0).alias("novo"), F.lit(1).alias("cancelado")),
     )).alias("e")).select("e.*").where(F.col("mes").isNotNull())
     return events.groupBy("mes").agg(F.sum("novo").cast("bigint").alias("novos"),
                                      F.sum("cancelado").cast("bigint").alias("cancelados"))
@@ -79,9 +79,9 @@ def late_logistics_rows(base_frota: DataFrame) -> DataFrame:
     """Per load month: reports, reports loaded more than 30 days after their latest event, and the worst delay."""
     latest_event = F.greatest(parse_date("dt_envio", what="ship date"), parse_date("dt_entrega", what="delivery date"),
                               parse_date("dt_instalacao", what="install date"))
-    delay = F.datediff(F.to_date("ingested_at"), latest_event)
+    delay = F.datediff(utc_date("ingested_at"), latest_event)
     late = latest_event.isNotNull() & (delay > 30)
-    return (base_frota.groupBy(month_key("ingested_at").alias("mes"))
+    return (base_frota.groupBy(utc_month("ingested_at").alias("mes"))
             .agg(F.count(F.lit(1)).alias("linhas"), count_when(late).alias("atrasadas"),
                  F.max(F.when(late, delay)).cast("int").alias("atraso_max")))
 
@@ -213,7 +213,7 @@ def audit_sample_by_state(fact: DataFrame, fraction: float = 0.01, seed: int = 1
 def approx_devices_by_state_month(base_frota: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct devices per operation state and load month (HyperLogLog++)."""
     rows = base_frota.select(digits_only("imei_aparelho").alias("imei"), up("uf").alias("uf"),
-                             month_key("ingested_at").alias("mes")).where(_valid(F.col("imei")))
+                             utc_month("ingested_at").alias("mes")).where(_valid(F.col("imei")))
     return rows.groupBy("uf", "mes").agg(F.approx_count_distinct("imei", rsd).cast("double").alias("dispositivos"))
 
 
