@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.plans import analytics, audits, dashboards, graphs, incremental, learning, silver
+from fleetmart.plans import analytics, audits, dashboards, graphs, incremental, learning, operations, silver
 from fleetmart.plans.refresh import WarehouseBuild
 from fleetmart.plans.refresh import refresh_warehouse as _refresh
 from fleetmart.session import run_folder
@@ -402,3 +402,17 @@ def incremental_fct_instalacoes(spark: SparkSession, root: str) -> DataFrame:
     for upper in incremental.load_time_cuts(bronze, [0.6, 0.8]):
         state.apply(bronze, upper)
     return state.fact()
+
+
+# ---------------------------------------------------------------- operational follow-ups
+
+def installer_sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return operations.installer_sla_breaches(_build(spark, root).fct_instalacoes())
+
+
+def trackers_to_recover(spark: SparkSession, root: str) -> DataFrame:
+    return operations.trackers_to_recover(_build(spark, root).fct_instalacoes())
+
+
+def member_contact_changes(spark: SparkSession, root: str) -> DataFrame:
+    return operations.member_contact_changes(Bronze(spark, root).associados())

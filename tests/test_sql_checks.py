@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fleetmart import jobs
-from fleetmart.plans import analytics_sql, audits_sql, dashboards_sql, gold_sql, silver_sql
+from fleetmart.plans import analytics_sql, audits_sql, dashboards_sql, gold_sql, operations_sql, silver_sql
 from fleetmart.sources import export_sql
 
 from conftest import assert_same_rows
@@ -56,6 +56,9 @@ CHECKS = {
     "installer_coverage_by_state": analytics_sql.INSTALLER_COVERAGE_BY_STATE_SQL,
     "export_ranking_csv": export_sql.EXPORT_RANKING_CSV_SQL,
     "export_gold_csv": export_sql.EXPORT_GOLD_CSV_SQL,
+    "installer_sla_breaches": operations_sql.INSTALLER_SLA_BREACHES_SQL,
+    "trackers_to_recover": operations_sql.TRACKERS_TO_RECOVER_SQL,
+    "member_contact_changes": operations_sql.MEMBER_CONTACT_CHANGES_SQL,
 }
 
 CORE = ["dim_instaladores", "dim_associados", "dim_veiculos", "dim_dispositivos", "fct_instalacoes",
