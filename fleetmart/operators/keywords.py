@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.operators.joins import BROADCAST_ROW_LIMIT
+from fleetmart.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 
 def match_keywords(texts: DataFrame, text_key: str, dictionary: DataFrame, keyword_key: str,
@@ -30,8 +30,10 @@ def match_keywords(texts: DataFrame, text_key: str, dictionary: DataFrame, keywo
     dictionary has at most ``max_broadcast_rows`` rows).
     """
     entries = dictionary.where(F.col(keyword_key).isNotNull())
-    if how == "auto":
+    if how in ("auto", "broadcast"):
         small = entries.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+        if how == "broadcast" and not small:
+            raise ValueError(f"dictionary has more than {max_broadcast_rows} rows; use the substring form")
         how = "broadcast" if small else "substring"
     if how == "broadcast":
         cond = F.col(text_key).contains(F.col(keyword_key))
@@ -44,10 +46,11 @@ def match_keywords(texts: DataFrame, text_key: str, dictionary: DataFrame, keywo
 def _substring_join(texts: DataFrame, text_key: str, entries: DataFrame, keyword_key: str) -> DataFrame:
     lengths = entries.select(F.length(keyword_key).alias("_len")).distinct()
     # Every substring of each distinct text with a length that some keyword
-    # has; the set of lengths is tiny, so that side is broadcast.
+    # has; there are at most as many lengths as characters in the longest
+    # keyword, so that side is broadcast once its size is checked.
     probes = (
         texts.select(text_key).where(F.col(text_key).isNotNull()).distinct()
-        .join(F.broadcast(lengths), F.col("_len") <= F.length(text_key))
+        .join(broadcast_if_small(lengths), F.col("_len") <= F.length(text_key))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(text_key) - F.col("_len") + 1)))
         .select(text_key, F.substring(F.col(text_key), F.col("_start"), F.col("_len")).alias("_piece"))
         .distinct()

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions import alphanumeric_key, days_between, plate, up
 from fleetmart.operators.dedup import keep_latest
+from fleetmart.operators.joins import broadcast_if_small
 from fleetmart.operators.keywords import match_keywords
 from fleetmart.plans.gold import CANCELLED, LIVE
 from fleetmart.plans.silver import PLACEHOLDER_BRANDS
@@ -162,7 +163,7 @@ def infer_brand_from_model(associados: DataFrame, ref_marcas: DataFrame, held_ou
     vehicles = keep_latest(keyed, ["_p"], derived=["_p"]).select(
         F.col("_p").alias("placa"), up("marca").alias("b"), F.col("modelo"))
     # 'OUTROS' is a dictionary brand but also a placeholder: it is predicted for, never learned from.
-    labelled = vehicles.join(F.broadcast(brands), "b", "left_semi").where(~F.col("b").isin(*PLACEHOLDER_BRANDS))
+    labelled = vehicles.join(broadcast_if_small(brands), "b", "left_semi").where(~F.col("b").isin(*PLACEHOLDER_BRANDS))
     targets = vehicles.where((F.col("b").isNull() | F.col("b").isin("", *PLACEHOLDER_BRANDS))
                              & F.col("modelo").isNotNull())
     rows = (labelled.withColumn("amostra", F.when(_held_out("placa", held_out_suffix), F.lit("TESTE"))
