@@ -37,7 +37,7 @@ from fleetmart.functions import (
     title,
     up,
 )
-from fleetmart.operators.dedup import keep_first, keep_latest, latest_with
+from fleetmart.operators.dedup import keep_first, keep_latest
 from fleetmart.operators.joins import broadcast_if_small
 from fleetmart.operators.keywords import match_keywords
 
@@ -213,11 +213,15 @@ def dim_dispositivos(base_frota: DataFrame, at: datetime | None = None) -> DataF
     """
     kept = (base_frota.where(F.col("imei_aparelho").isNotNull() & (F.col("imei_aparelho") != ""))
             .withColumn("_imei", digits_only("imei_aparelho")))
-    latest = latest_with(kept, ["_imei"], derived=["_imei"], _first_seen=F.min("ingested_at"))
-    return latest.select(
+    ties = [F.col(c) for c in base_frota.columns if c != "ingested_at"]
+    latest_first = F.struct((-F.unix_micros("ingested_at")).alias("t"), *ties)
+    per_device = kept.groupBy("_imei").agg(
+        F.min_by("empresa_rastreamento", latest_first).alias("_empresa"),
+        F.min("ingested_at").alias("_first_seen"))
+    return per_device.select(
         hex_md5("_imei").alias("id_dispositivo"),
         F.col("_imei").alias("imei"),
-        up("empresa_rastreamento").alias("empresa"),
+        up("_empresa").alias("empresa"),
         F.col("_first_seen").alias("data_primeira_aparicao"),
         run_time(at).alias("processed_at"),
     )
