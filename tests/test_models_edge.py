@@ -163,3 +163,18 @@ def test_mean_days_rounding(spark, spans, expected):
     df = spark.createDataFrame(rows, "a date, b date")
     got = df.agg(mean_days(F.col("a"), F.col("b")).alias("m")).collect()[0]["m"]
     assert got == expected
+
+
+def test_name_and_city_key(spark, sf_tiny):
+    from pyspark.sql import functions as F
+
+    from fleetmart.sources.bronze import Bronze
+
+    installers = Bronze(spark, sf_tiny).instaladores()
+    by_name = silver.dim_instaladores(installers).drop("id_instalador", "processed_at")
+    by_pair = silver.dim_instaladores_nome_cidade(installers)
+    assert by_pair.drop("id_instalador", "processed_at").exceptAll(by_name).count() == 0
+    assert by_name.exceptAll(by_pair.drop("id_instalador", "processed_at")).count() == 0
+    assert by_pair.where(F.col("id_instalador").isNull()).count() == 0
+    pairs = by_pair.select("id_instalador", "nome_instalador", "cidade_base").distinct()
+    assert pairs.count() == pairs.select("id_instalador").distinct().count() == by_pair.count()

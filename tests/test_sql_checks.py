@@ -59,6 +59,7 @@ CHECKS = {
     "installer_sla_breaches": operations_sql.INSTALLER_SLA_BREACHES_SQL,
     "trackers_to_recover": operations_sql.TRACKERS_TO_RECOVER_SQL,
     "member_contact_changes": operations_sql.MEMBER_CONTACT_CHANGES_SQL,
+    "refresh_warehouse": gold_sql.REFRESH_WAREHOUSE_SQL,
 }
 
 CORE = ["dim_instaladores", "dim_associados", "dim_veiculos", "dim_dispositivos", "fct_instalacoes",
