@@ -91,26 +91,32 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboards
 
 def partner_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Installers ranked by installed / (installed + pending), ties sharing a position."""
     return dashboards.partner_efficiency(_build(spark, root).agg_ranking_parceiros())
 
 
 def state_bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery state, the share of live vehicles in transit and waiting at the installer."""
     return dashboards.state_bottlenecks(_build(spark, root).agg_status_operacao())
 
 
 def operations_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Shipped, delivered and installed totals with conversion from the previous stage."""
     return dashboards.operations_funnel(_build(spark, root).agg_status_operacao())
 
 
 def cost_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Average payout per service order and per completed installation, per partner."""
     return dashboards.cost_audit(_build(spark, root).agg_ranking_parceiros())
 
 
 def top_installers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """The three installers with most installations per state, ties kept."""
     return dashboards.top_installers_by_state(_build(spark, root).agg_ranking_parceiros())
 
 
 def portfolio_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Portfolio table with month-and-state, month and grand-total subtotals."""
     return dashboards.portfolio_rollup(_build(spark, root).agg_perfil_carteira())
 
 
@@ -149,37 +155,45 @@ def _bronze_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame
 
 
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and repeated rows of each raw table."""
     return audits.duplicate_row_report(_bronze_tables(
         spark, root, ["instaladores", "ref_marcas", "associados", "base_frota", "arquivos_csv"]))
 
 
 def bronze_null_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, NULLs and blank values of every bronze column."""
     return audits.bronze_null_report(_bronze_tables(
         spark, root, ["instaladores", "ref_marcas", "associados", "base_frota"]))
 
 
 def money_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Money texts that read as NULL or whose decimal point reads as a thousands mark."""
     return audits.money_parse_audit(_bronze_tables(spark, root, ["instaladores", "associados", "base_frota"]))
 
 
 def plate_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned plates written in more than one raw spelling across both sources."""
     bronze = Bronze(spark, root)
     return audits.plate_spelling_variants(bronze.associados(), bronze.base_frota())
 
 
 def device_supplier_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Devices reported under more than one supplier, with the first and latest supplier."""
     return audits.device_supplier_changes(Bronze(spark, root).base_frota())
 
 
 def device_reuse(spark: SparkSession, root: str) -> DataFrame:
+    """Devices reported on more than one vehicle, with rows and load period."""
     return audits.device_reuse(Bronze(spark, root).base_frota())
 
 
 def fanout_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Installation keys held by several fact rows, with installers, devices and vehicles behind them."""
     return audits.fanout_audit(_build(spark, root).fct_instalacoes())
 
 
 def fact_key_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and orphan foreign keys of the fact against the four dimensions."""
     build = _build(spark, root)
     return audits.fact_key_integrity(build.fct_instalacoes(), {
         "id_associado": build.dim_associados(), "id_veiculo": build.dim_veiculos(),
@@ -187,35 +201,42 @@ def fact_key_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def logistics_without_contract(spark: SparkSession, root: str) -> DataFrame:
+    """Logistics plates that match no contract plate, with rows and load period."""
     bronze = Bronze(spark, root)
     return audits.logistics_without_contract(bronze.associados(), bronze.base_frota())
 
 
 def contracts_without_shipment(spark: SparkSession, root: str) -> DataFrame:
+    """Contracted plates with no logistics record, with latest status and contract date."""
     bronze = Bronze(spark, root)
     return audits.contracts_without_shipment(bronze.associados(), bronze.base_frota())
 
 
 def unknown_installer_names(spark: SparkSession, root: str) -> DataFrame:
+    """Installer names in the logistics log that match no registered installer."""
     bronze = Bronze(spark, root)
     return audits.unknown_installer_names(bronze.base_frota(), bronze.instaladores())
 
 
 def installer_price_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Installer name and city groups registered with different prices, and the kept price."""
     build = _build(spark, root)
     return audits.installer_price_conflicts(build.bronze.instaladores(), build.dim_instaladores())
 
 
 def brand_keyword_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every dictionary entry each distinct model text matches."""
     bronze = Bronze(spark, root)
     return audits.brand_keyword_matches(bronze.associados(), bronze.ref_marcas())
 
 
 def brand_dictionary_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords contained in a keyword of a different brand."""
     return audits.brand_dictionary_overlaps(Bronze(spark, root).ref_marcas())
 
 
 def brand_resolution_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles and brands per class by brand source (declared, dictionary, fallback)."""
     bronze = Bronze(spark, root)
     vehicles = silver.dim_veiculos(bronze.associados(), bronze.ref_marcas(), with_origin=True)
     return audits.brand_resolution_coverage(vehicles)
@@ -224,68 +245,84 @@ def brand_resolution_coverage(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 def contract_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Contract status changes per plate across loads."""
     return analytics.contract_status_history(Bronze(spark, root).associados())
 
 
 def plate_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """First ship, delivery and install dates and the latest install status per plate."""
     return analytics.plate_lifecycle(Bronze(spark, root).base_frota())
 
 
 def monthly_churn(spark: SparkSession, root: str) -> DataFrame:
+    """New and cancelled plates per load month."""
     return analytics.monthly_churn(Bronze(spark, root).associados())
 
 
 def late_logistics_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Logistics reports loaded more than 30 days after their latest event, per load month."""
     return analytics.late_logistics_rows(Bronze(spark, root).base_frota())
 
 
 def lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile of transport and installation days per installer."""
     return analytics.lead_time_percentiles(_build(spark, root).fct_instalacoes())
 
 
 def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of transport days per installer."""
     return analytics.approx_lead_time_quantiles(_build(spark, root).fct_instalacoes())
 
 
 def installer_backlog_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered but not installed trackers per installer and age band."""
     return analytics.installer_backlog_aging(_build(spark, root).fct_instalacoes())
 
 
 def payout_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Completed installs, payout and installs without a price per installer and month."""
     return analytics.payout_by_month(_build(spark, root).fct_instalacoes())
 
 
 def consent_risk_by_installer(spark: SparkSession, root: str) -> DataFrame:
+    """Completed installs with an unsigned or missing consent form, per installer."""
     return analytics.consent_risk_by_installer(_build(spark, root).fct_instalacoes())
 
 
 def transit_days_by_state_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean transport days and negative spans per delivery state and month."""
     return analytics.transit_days_by_state_month(_build(spark, root).fct_instalacoes())
 
 
 def cancellation_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation rate per resolved vehicle brand."""
     build = _build(spark, root)
     return analytics.cancellation_by_brand(build.fct_instalacoes(), build.dim_veiculos())
 
 
 def member_360(spark: SparkSession, root: str) -> DataFrame:
+    """One row per member: name, state, vehicles, live and cancelled contracts, first and last dates."""
     build = _build(spark, root)
     return analytics.member_360(build.fct_instalacoes(), build.dim_associados())
 
 
 def installer_coverage_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Partners, heavy-vehicle partners, accredited partners and price range per state."""
     return analytics.installer_coverage_by_state(_build(spark, root).dim_instaladores())
 
 
 def audit_sample_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded one-percent sample of installations with a delivery state, for field audits."""
     return analytics.audit_sample_by_state(_build(spark, root).fct_instalacoes())
 
 
 def approx_devices_by_state_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct devices per operation state and load month."""
     return analytics.approx_devices_by_state_month(Bronze(spark, root).base_frota())
 
 
 def approx_top_models(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most frequent cleaned model texts with their counts."""
     return analytics.approx_top_models(Bronze(spark, root).associados())
 
 
@@ -322,10 +359,12 @@ def ingest_instaladores_csv(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- linked groups
 
 def member_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Taxpayer numbers grouped through shared phones or e-mail addresses."""
     return graphs.member_entity_resolution(Bronze(spark, root).associados())
 
 
 def device_plate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Plates and devices connected through shared devices, one row per plate."""
     return graphs.device_plate_components(Bronze(spark, root).base_frota())
 
 
@@ -378,16 +417,19 @@ def stream_upsert_dim_associados(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- learned estimates
 
 def predict_cancellation(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of cancellation for every live or cancelled installation."""
     build = _build(spark, root)
     return learning.predict_cancellation(build.fct_instalacoes(), build.dim_veiculos(), build.dim_associados())
 
 
 def predict_install_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days from delivery to installation, learned from finished installs."""
     build = _build(spark, root)
     return learning.predict_install_days(build.fct_instalacoes(), build.dim_veiculos())
 
 
 def infer_brand_from_model(spark: SparkSession, root: str) -> DataFrame:
+    """Brand predicted from the model text where the declared brand is missing."""
     bronze = Bronze(spark, root)
     return learning.infer_brand_from_model(bronze.associados(), bronze.ref_marcas())
 
@@ -407,12 +449,15 @@ def incremental_fct_instalacoes(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- operational follow-ups
 
 def installer_sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Installs within and beyond 15 days of delivery, and overdue waiting trackers."""
     return operations.installer_sla_breaches(_build(spark, root).fct_instalacoes())
 
 
 def trackers_to_recover(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled contracts whose tracker is still installed."""
     return operations.trackers_to_recover(_build(spark, root).fct_instalacoes())
 
 
 def member_contact_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose phone or e-mail differs across loads."""
     return operations.member_contact_changes(Bronze(spark, root).associados())
