@@ -42,8 +42,11 @@ class WarehouseBuild:
     """
 
     def __init__(self, spark: SparkSession, bronze_root: str, warehouse: Warehouse | None = None,
-                 at: datetime | None = None, parallelism: int = 4):
+                 at: datetime | None = None, parallelism: int = 4, reuse_stored: bool = False):
+        """``reuse_stored`` reads tables already present in ``warehouse`` (a finished refresh)
+        instead of rebuilding them."""
         self.spark = spark
+        self.reuse_stored = reuse_stored
         self.bronze = Bronze(spark, bronze_root)
         self.warehouse = warehouse or Warehouse.for_run(spark)
         self.at = at
@@ -55,6 +58,11 @@ class WarehouseBuild:
         with self._lock:
             if name in self._built:
                 return self._built[name]
+        if self.reuse_stored:
+            stored = self.warehouse.read_if_present(layer, name)
+            if stored is not None:
+                with self._lock:
+                    return self._built.setdefault(name, stored)
         self.ensure([d for d in DEPENDENCIES.get(name, [])])
         table = self.warehouse.replace(make(), layer, name)
         with self._lock:

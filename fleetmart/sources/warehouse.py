@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from fleetmart.session import run_folder
 
@@ -39,5 +40,12 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
+    def read_if_present(self, layer: str, name: str) -> DataFrame | None:
+        """The stored table, or None when it has not been written (no success marker)."""
+        try:
+            return self.read(layer, name)
+        except AnalysisException:
+            return None
+
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         df.write.mode("append").parquet(self.path(layer, name))

@@ -40,3 +40,18 @@ def test_order_report_positions(spark):
     df = spark.createDataFrame([("a", 3), ("b", None), ("c", 7), ("d", 3)], "k string, v long")
     out = order_report(df, [F.col("v").desc(), F.col("k").asc()]).collect()
     assert [(r["k"], r["posicao"]) for r in out] == [("c", 1), ("a", 2), ("d", 3), ("b", 4)]
+
+
+def test_dashboards_over_a_refreshed_warehouse(spark, sf_tiny):
+    from fleetmart.plans import dashboards
+    from fleetmart.plans.refresh import WarehouseBuild, refresh_warehouse
+
+    wh = Warehouse(spark, run_folder(spark, "warehouse-test"))
+    counts = {r["tabela"]: r["linhas"] for r in refresh_warehouse(spark, sf_tiny, wh).collect()}
+    assert len(counts) == 8 and all(v > 0 for v in counts.values())
+    again = {r["tabela"]: r["linhas"] for r in refresh_warehouse(spark, sf_tiny, wh).collect()}
+    assert again == counts
+    reused = WarehouseBuild(spark, sf_tiny, wh, reuse_stored=True)
+    ranking = reused.agg_ranking_parceiros()
+    assert ranking.count() == counts["agg_ranking_parceiros"]
+    assert dashboards.partner_efficiency(ranking).count() == counts["agg_ranking_parceiros"]
