@@ -134,6 +134,7 @@ def export_ranking_csv(spark: SparkSession, root: str) -> DataFrame:
 def export_gold_csv(spark: SparkSession, root: str) -> DataFrame:
     """Portfolio and operations tables as CSV lines in report order; both files are written."""
     build = _build(spark, root)
+    build.ensure(["agg_perfil_carteira", "agg_status_operacao"])
     folder = run_folder(spark, "export")
     portfolio = csv_lines(build.agg_perfil_carteira(), [
         F.col("mes_referencia").desc_nulls_last(), F.col("uf").asc_nulls_first(),
@@ -195,6 +196,7 @@ def fanout_audit(spark: SparkSession, root: str) -> DataFrame:
 def fact_key_integrity(spark: SparkSession, root: str) -> DataFrame:
     """NULL and orphan foreign keys of the fact against the four dimensions."""
     build = _build(spark, root)
+    build.ensure(["fct_instalacoes", "dim_associados", "dim_veiculos", "dim_dispositivos", "dim_instaladores"])
     return audits.fact_key_integrity(build.fct_instalacoes(), {
         "id_associado": build.dim_associados(), "id_veiculo": build.dim_veiculos(),
         "id_dispositivo": build.dim_dispositivos(), "id_instalador": build.dim_instaladores()})
@@ -297,12 +299,14 @@ def transit_days_by_state_month(spark: SparkSession, root: str) -> DataFrame:
 def cancellation_by_brand(spark: SparkSession, root: str) -> DataFrame:
     """Cancellation rate per resolved vehicle brand."""
     build = _build(spark, root)
+    build.ensure(["fct_instalacoes", "dim_veiculos"])
     return analytics.cancellation_by_brand(build.fct_instalacoes(), build.dim_veiculos())
 
 
 def member_360(spark: SparkSession, root: str) -> DataFrame:
     """One row per member: name, state, vehicles, live and cancelled contracts, first and last dates."""
     build = _build(spark, root)
+    build.ensure(["fct_instalacoes", "dim_associados"])
     return analytics.member_360(build.fct_instalacoes(), build.dim_associados())
 
 
@@ -419,12 +423,14 @@ def stream_upsert_dim_associados(spark: SparkSession, root: str) -> DataFrame:
 def predict_cancellation(spark: SparkSession, root: str) -> DataFrame:
     """Probability of cancellation for every live or cancelled installation."""
     build = _build(spark, root)
+    build.ensure(["fct_instalacoes", "dim_veiculos", "dim_associados"])
     return learning.predict_cancellation(build.fct_instalacoes(), build.dim_veiculos(), build.dim_associados())
 
 
 def predict_install_days(spark: SparkSession, root: str) -> DataFrame:
     """Days from delivery to installation, learned from finished installs."""
     build = _build(spark, root)
+    build.ensure(["fct_instalacoes", "dim_veiculos"])
     return learning.predict_install_days(build.fct_instalacoes(), build.dim_veiculos())
 
 
