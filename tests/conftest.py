@@ -85,8 +85,11 @@ def duck_rows(sql: str, folder: str, columns: list[str]):
     con.execute("SET TimeZone = 'UTC'")
     for name in ("instaladores", "ref_marcas", "associados", "base_frota", "arquivos_csv"):
         path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     names = rel.columns
     return [dict(zip(names, r)) for r in rel.fetchall()]
