@@ -1,0 +1,78 @@
+"""Per-key "latest row" kept in the streaming state store, emitting what changed.
+
+For each key touched by a micro-batch the state function compares the stored
+winning row with the batch's rows (streamed in Arrow chunks, so a hot key is
+never held whole in memory) and, when the winner changes, emits the new row
+together with the previous winner's status columns. A sink can then move
+counts from the old group to the new one without reading the stored table.
+
+Winner order: latest load time, then the other raw columns ascending with
+NULL first (code-point order for text), the same rule as the batch models.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import types as T
+
+PREVIOUS_PREFIX = "anterior_"
+
+
+def _present(v) -> bool:
+    return v is not None and not (isinstance(v, float) and pd.isna(v)) and v is not pd.NaT
+
+
+def _sort_key(row: tuple, order_index: int, tie_index: Sequence[int]) -> tuple:
+    """Smaller is better: larger order value first, then tie columns ascending with NULL first."""
+    order = row[order_index]
+    first = -order if _present(order) else float("inf")
+    return (first, tuple((True, row[i]) if _present(row[i]) else (False, "") for i in tie_index))
+
+
+def latest_row_state(columns: Sequence[str], order_column: str, tie_columns: Sequence[str],
+                     tracked: Sequence[str]):
+    """Build the state function for ``applyInPandasWithState``.
+
+    ``order_column`` is a number where larger wins (the load time in
+    microseconds); ``tie_columns`` break ties. The output holds ``columns`` of
+    the new winner, ``anterior_<c>`` for each tracked column of the previous
+    winner, and ``tinha_anterior`` (whether a previous winner existed).
+    """
+    names = list(columns)
+    sort_by = [order_column, *tie_columns]
+    ascending = [False] + [True] * len(tie_columns)
+    order_index = names.index(order_column)
+    tie_index = [names.index(c) for c in tie_columns]
+    tracked_index = [names.index(c) for c in tracked]
+    output_names = names + [PREVIOUS_PREFIX + c for c in tracked] + ["tinha_anterior"]
+
+    def update(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        previous = tuple(state.get) if state.exists else None
+        best = previous
+        best_key = _sort_key(best, order_index, tie_index) if best is not None else None
+        for chunk in chunks:
+            if chunk.empty:
+                continue
+            # The chunk's own winner by one vectorised sort, then one comparison with the best so far.
+            top = chunk.sort_values(sort_by, ascending=ascending, na_position="first", kind="mergesort")
+            row = tuple(v if _present(v) else None for v in top[names].iloc[0].tolist())
+            k = _sort_key(row, order_index, tie_index)
+            if best_key is None or k < best_key:
+                best, best_key = row, k
+        if best is None or best is previous:
+            return
+        state.update(best)
+        old = [previous[i] if previous is not None else None for i in tracked_index]
+        yield pd.DataFrame([list(best) + old + [previous is not None]], columns=output_names)
+
+    return update
+
+
+def output_schema(schema: T.StructType, tracked: Sequence[str]) -> T.StructType:
+    fields = list(schema.fields)
+    by_name = {f.name: f for f in schema.fields}
+    fields += [T.StructField(PREVIOUS_PREFIX + c, by_name[c].dataType) for c in tracked]
+    fields.append(T.StructField("tinha_anterior", T.BooleanType()))
+    return T.StructType(fields)
