@@ -161,20 +161,32 @@ def fanout_audit(fact: DataFrame) -> DataFrame:
 
 
 def fact_key_integrity(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """For each foreign key: NULL rows, rows whose key is missing from its dimension, distinct missing keys."""
-    parts = []
-    for key, dim in dimensions.items():
-        known = dim.select(F.col(key).alias("_k")).distinct().withColumn("_known", F.lit(True))
-        rows = fact.select(key).join(known, F.col(key) == F.col("_k"), "left")
-        orphan = F.col(key).isNotNull() & F.col("_known").isNull()
-        parts.append(rows.agg(F.lit(key).alias("chave"),
-                              count_when(F.col(key).isNull()).alias("linhas_nulas"),
-                              count_when(orphan).alias("linhas_orfas"),
-                              F.count_distinct(F.when(orphan, F.col(key))).alias("chaves_orfas")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """For each foreign key: NULL rows, rows whose key is missing from its dimension, distinct missing keys.
+
+    The fact is read once: its keys are unpivoted into (key name, value) rows
+    and matched in one join against the dimensions' distinct keys, tagged by
+    key name.
+    """
+    names = list(dimensions)
+    pairs = fact.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("chave"), F.col(k).alias("v")) for k in names])).alias("p")).select("p.*")
+    known = None
+    for k, dim in dimensions.items():
+        keys = dim.select(F.lit(k).alias("_c"), F.col(k).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+        known = keys if known is None else known.unionByName(keys)
+    known = known.withColumn("_known", F.lit(True))
+    # NULL keys never match and would all hash to one join partition: count them apart.
+    nulls = pairs.where(F.col("v").isNull()).groupBy("chave").agg(F.count(F.lit(1)).alias("linhas_nulas"))
+    matched = pairs.where(F.col("v").isNotNull()).join(
+        known, (F.col("chave") == F.col("_c")) & (F.col("v") == F.col("_v")), "left")
+    orphan = F.col("_known").isNull()
+    orphans = matched.groupBy("chave").agg(count_when(orphan).alias("linhas_orfas"),
+                                           F.count_distinct(F.when(orphan, F.col("v"))).alias("chaves_orfas"))
+    spark = fact.sparkSession
+    all_keys = spark.createDataFrame([(k,) for k in names], "chave string")
+    return (all_keys.join(nulls, "chave", "left").join(orphans, "chave", "left")
+            .select("chave", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                               for c in ("linhas_nulas", "linhas_orfas", "chaves_orfas")]))
 
 
 def logistics_without_contract(associados: DataFrame, base_frota: DataFrame) -> DataFrame:
