@@ -9,7 +9,7 @@ joins rather than by gathering its neighbours in one place. The edge set is
 checkpointed to the session's checkpoint directory every round, which keeps
 the plan short and lets a lost executor recompute only the last round.
 
-Node identifiers are strings; a component is labelled by its smallest node.
+Node identifiers may be of any type with an order; a component is labelled by its smallest node.
 """
 
 from __future__ import annotations
@@ -43,25 +43,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns src, dst) with the smallest node of its component.
 
     Returns (node, component). Self-edges may be used to add isolated nodes.
     """
     shared_dir(edges.sparkSession)
+    edges = (edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+             .distinct().checkpoint())
     nodes = (edges.select(F.col("src").alias("node"))
              .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
-    current = (edges.where(F.col("src") != F.col("dst"))
-               .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-               .distinct().checkpoint())
-    for _ in range(max_rounds):
+    current = edges.where(F.col("src") != F.col("dst"))
+    size = current.count()
+    while size:
         after = _small_star(_large_star(current)).checkpoint()
-        changed = after.exceptAll(current).limit(1).count() + current.exceptAll(after).limit(1).count()
+        # Both edge sets are distinct, so they are equal when they have the same size and nothing is new.
+        before, size = size, after.count()
+        same = size == before and after.exceptAll(current).isEmpty()
         current = after
-        if changed == 0:
+        if same:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At the fixed point every edge joins a node to its component's smallest node.
     labels = current.groupBy("src").agg(F.min("dst").alias("component"))
     return (nodes.join(labels, nodes["node"] == labels["src"], "left")
