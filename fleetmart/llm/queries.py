@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.llm.exact_dedup import duplicate_groups
 from fleetmart.llm.packing import pack_documents
+from fleetmart.llm.simhash import near_duplicate_groups
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,3 +31,16 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     packed = pack_documents(_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """For every document the equal document that stays, and how many are equal."""
+    groups = duplicate_groups(_table(spark, root, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = near_duplicate_groups(_table(spark, root, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         "component_id")
