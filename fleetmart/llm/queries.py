@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmart.llm import language
 from fleetmart.llm.exact_dedup import duplicate_groups
 from fleetmart.llm.packing import pack_documents
+from fleetmart.llm.repeats import remove_repeated_passages
 from fleetmart.llm.simhash import near_duplicate_groups
 
 
@@ -44,3 +46,22 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     groups = near_duplicate_groups(_table(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def _fold(parts: int) -> F.Column:
+    """Fold of a document by its id, for training and held-out parts."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(parts))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from the labels of three quarters of them."""
+    docs = _table(spark, root, "documents")
+    model = language.fit(docs.where(_fold(4) != 2))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document an earlier document already has in a row of 13, and a digest of the others."""
+    found = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("rest.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
