@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetmart.llm import language
 from fleetmart.llm.exact_dedup import duplicate_groups
 from fleetmart.llm.packing import pack_documents
+from fleetmart.llm.pages import extract_main_text
 from fleetmart.llm.repeats import remove_repeated_passages
 from fleetmart.llm.simhash import near_duplicate_groups
 
@@ -65,3 +66,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document an earlier document already has in a row of 13, and a digest of the others."""
     found = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("rest.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
