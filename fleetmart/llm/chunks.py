@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 6 << 20
 
 
-def in_chunks(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
-    """``docs`` with a column ``chunk``, and the number of bits that name a bucket."""
+def in_chunks(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int, int]:
+    """``docs`` with a column ``chunk``, the number of chunks, and the number of bits that name a bucket."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks = max(1, math.ceil(size / CHUNK_BYTES))
     return (docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", text), F.lit(chunks)).cast("int")),
-            max(0, (chunks // 2).bit_length()))
+            chunks, max(0, (chunks // 2).bit_length()))
 
 
 def slices(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:

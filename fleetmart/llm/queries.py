@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.llm import language
+from fleetmart.llm.class_lm import score_texts
 from fleetmart.llm.exact_dedup import duplicate_groups
 from fleetmart.llm.packing import pack_documents
 from fleetmart.llm.pages import extract_main_text
@@ -71,3 +72,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document by the class model and by word counts, learned from six folds of seven."""
+    return score_texts(_table(spark, root, "documents"), _fold(7) != 2)

@@ -186,7 +186,7 @@ def remove_repeated_passages(docs: DataFrame, keep_layout: bool = False) -> Data
     """
     rest = F.struct(*[F.col(f"`{name}`") for name in docs.columns if name != "text"])
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), rest.alias("rest"))
-    chunked, bits = in_chunks(rows)
+    chunked, _, bits = in_chunks(rows)
     texts = chunked.groupBy("chunk")
     hits = (texts.applyInArrow(_blocks(bits), "bucket int, chunk int, prints binary, anchor binary, again binary")
             .groupBy("bucket").applyInArrow(_probe, _HITS))
