@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from fleetmart.llm import language
 from fleetmart.llm.class_lm import score_texts
 from fleetmart.llm.exact_dedup import duplicate_groups
+from fleetmart.llm.nearest import nearest_vectors
 from fleetmart.llm.packing import pack_documents
 from fleetmart.llm.pages import extract_main_text
+from fleetmart.llm.pieces import decode_pieces, encode_pieces
 from fleetmart.llm.repeats import remove_repeated_passages
 from fleetmart.llm.simhash import near_duplicate_groups
+from fleetmart.llm.token_totals import TokenTotals, count_tokens, signed_changes
+from fleetmart.session import run_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +81,24 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """log10 probability of every document by the class model and by word counts, learned from six folds of seven."""
     return score_texts(_table(spark, root, "documents"), _fold(7) != 2)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one."""
+    return nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding gives back its text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(_table(spark, root, "documents"), model), model)
+    return decoded.select("doc_id", "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version after loading all documents."""
+    version = "word_bpe_49k"
+    counted = count_tokens(_table(spark, root, "documents"), tokenizer_file(f"{version}.json"), version)
+    totals = TokenTotals(spark, run_folder(spark, "token-totals"))
+    totals.commit("documents", signed_changes(counted))
+    return totals.read()
