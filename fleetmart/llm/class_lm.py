@@ -259,9 +259,12 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                        F.coalesce(train, F.lit(False)).alias("train"))
-    chosen = (rows.where(F.col("train") & (F.octet_length("text") <= SAMPLE_TEXT_BYTES))
-              .orderBy(F.xxhash64(F.lit("classes"), "doc_id"), F.xxhash64("text")).limit(SAMPLE_TEXTS))
-    sample, _ = _tokens([row.text.encode() for row in chosen.select("text").collect()] or [b""])
+    choice = F.xxhash64(F.lit("classes"), "doc_id", "text")
+    short = rows.where(F.col("train") & (F.octet_length("text") <= SAMPLE_TEXT_BYTES)).withColumn("choice", choice)
+    # Only the hashes are sorted; the texts up to the last chosen hash follow.
+    last = short.select("choice").orderBy("choice").limit(SAMPLE_TEXTS).agg(F.max("choice")).first()[0]
+    chosen = short.where(F.col("choice") <= F.lit(last)).select("text").limit(SAMPLE_TEXTS)
+    sample, _ = _tokens(sorted(row.text.encode() for row in chosen.collect()) or [b""])
     known = exchange_clusters(sample)
     likelihood = _neighbour_likelihood(sample, known)
 
