@@ -5,8 +5,8 @@ the text, the weights of all paths that lead there; backward sampling then walks
 each piece in proportion to the paths through it. That draws a segmentation with exactly its share of the total
 weight. The draws depend only on the row's key, the seed and the place in the text, so they can be repeated anywhere.
 
-Pieces never reach across the border before a space, so the lattice falls apart into one small lattice per word. Each
-distinct word of a batch is filtered once and all its occurrences are sampled together with array operations.
+Pieces never reach across the border before a space or around a line feed, so the lattice falls apart into one small lattice per word. Each
+distinct word of a batch is filtered once, and filtering and sampling run over all words of a batch together.
 
 Characters outside the vocabulary, and the character that pieces use for a space, are written as bytes, so decoding
 gives back the exact text. NULL stays NULL; an empty text has the same pieces as the library gives it.
@@ -24,18 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from fleetmart.llm.words import mix
+from fleetmart.llm.words import mix, powers
 
 SPACE = "▁"
 SHARPNESS = 1.0
-BATCH_CHARS = 1 << 20
-REMEMBERED = 300_000
-_WORD = re.compile(r" *[^ ]+| +\Z")
+BATCH_CHARS = 3 << 19
+_ONE = 1 << 40
+_FACTOR = 0xD6E8FEB86659FD95
+_WORD = re.compile(r"\n| *[^ \n]+| +(?=\n|\Z)")
 _known: dict[tuple[str, float], PieceLattice] = {}
 
 
 class PieceLattice:
-    """The vocabulary of a model file and the filtered lattices of words seen so far."""
+    """The vocabulary of a model file, ready to find all pieces that end at a place."""
 
     def __init__(self, path: str, sharpness: float):
         model = SentencePieceProcessor(model_file=path)
@@ -45,16 +46,22 @@ class PieceLattice:
         if (scores == np.round(scores)).all():  # merges by rank; their frequencies fall about as one over the rank
             scores = -np.log(10 - scores)
         self._weights = {model.id_to_piece(i): (i, w) for i, w in zip(normal, np.exp(sharpness * scores).tolist())}
-        if any(SPACE in piece.lstrip(SPACE) for piece in self._weights):
+        if any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self._weights):
             raise ValueError("pieces reach across words")
         self._longest = max(map(len, self._weights))
+        endings = list({piece[i:] for piece in self._weights for i in range(len(piece))})
+        hashes = np.array([self._hash(ending) for ending in endings], dtype=np.uint64)
+        order = np.argsort(hashes)
+        found = [self._weights.get(endings[i], (-1, 0.0)) for i in order]
+        self._endings = hashes[order]
+        self._ending_piece = np.array([f[0] for f in found], dtype=np.int32)
+        self._ending_weight = np.array([f[1] for f in found])
         self._byte = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._bytes = [b""] * size
         for i in normal:
             self._bytes[i] = model.id_to_piece(i).replace(SPACE, " ").encode()
         for byte, i in enumerate(self._byte):
             self._bytes[i] = bytes([byte])
-        self._filtered: dict[str, tuple[int, bytes, bytes, bytes]] = {}
 
     @classmethod
     def load(cls, path: str, sharpness: float = SHARPNESS) -> PieceLattice:
@@ -63,40 +70,74 @@ class PieceLattice:
             _known[path, sharpness] = cls(path, sharpness)
         return _known[path, sharpness]
 
-    def _filter(self, word: str) -> tuple[int, bytes, bytes, bytes]:
-        """Length of the word; for each edge, by end: end plus cumulative probability, piece, length.
+    @staticmethod
+    def _hash(text: str) -> int:
+        codes = mix(np.frombuffer(text[::-1].encode("utf-32-le"), dtype="<u4").astype(np.uint64) + np.uint64(1))
+        return int((codes * powers(_FACTOR, len(codes))).sum())
 
-        A character without a piece gets its code, less than zero, to be written as bytes later.
+    def _edges(self, codes: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece that ends at every place: place, length, id, weight; by place, then length.
+
+        A character without a piece gets its byte, or its code, less than zero, to be written as bytes later.
         """
-        spaces = len(word) - len(word.lstrip(" "))
-        shown = SPACE * spaces + word[spaces:].replace(SPACE, " ")  # no piece has a plain space
-        weights, longest = self._weights, self._longest
-        sums = [1.0]
-        ends, pieces, lengths = [], [], []
-        for end in range(1, len(word) + 1):
-            total, start = 0.0, len(ends)
-            for length in range(1, min(end, longest) + 1):
-                found = weights.get(shown[end - length:end])
-                if found:
-                    total += sums[end - length] * found[1]
-                    pieces.append(found[0])
-                elif length == 1:
-                    total += sums[end - 1] * 1e-9
-                    code = ord(word[end - 1])
-                    pieces.append(self._byte[code] if code < 0x80 else -code)
-                else:
-                    continue
-                ends.append(total)
-                lengths.append(length)
-            for i in range(start, len(ends)):
-                ends[i] = end - 1 + ends[i] / total
-            ends[-1] = float(end)
-            sums.append(total)
-            if total < 1e-200:
-                for i in range(max(0, end - longest), end + 1):
-                    sums[i] *= 1e200
-        return (len(word), np.array(ends).tobytes(), np.array(pieces, dtype=np.int32).tobytes(),
-                np.array(lengths, dtype=np.int32).tobytes())
+        mixed = mix(codes.astype(np.uint64) + np.uint64(1))
+        factors = powers(_FACTOR, self._longest)
+        places, hashes = np.arange(len(codes)), np.zeros(len(codes), dtype=np.uint64)
+        found = []
+        for length in range(1, self._longest + 1):
+            enough = depth[places] >= length - 1
+            places, hashes = places[enough], hashes[enough]
+            hashes = hashes + mixed[places - length + 1] * factors[length - 1]
+            at = np.minimum(np.searchsorted(self._endings, hashes), len(self._endings) - 1)
+            known = self._endings[at] == hashes
+            ids = np.where(known, self._ending_piece[at], -1)
+            if length == 1:
+                code = codes[ids < 0].astype(np.int64)
+                code = np.where(code == ord(" "), ord(SPACE), code)
+                single = np.where(code < 0x80, np.array(self._byte)[np.minimum(code, 0x7F)], -code)
+                found.append((places[ids < 0], np.ones(len(single), np.int64), single, np.full(len(single), 1e-9)))
+            piece = ids >= 0
+            found.append((places[piece], np.full(piece.sum(), length), ids[piece], self._ending_weight[at[piece]]))
+            places, hashes = places[known], hashes[known]
+            if not len(places):
+                break
+        place, length, ids, weight = (np.concatenate(part) for part in zip(*found))
+        order = np.argsort(place * 64 + length if self._longest < 64 else place, kind="stable")
+        return place[order], length[order], ids[order], weight[order]
+
+    def _filter(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each edge of all words' lattices, by end: end and cumulative probability in one number, id, length."""
+        sizes = np.array([len(word) for word in words], dtype=np.int64)
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4")
+        spaces, marks = codes == ord(" "), codes == ord(SPACE)
+        codes = np.where(spaces, np.uint32(ord(SPACE)), np.where(marks, np.uint32(ord(" ")), codes))
+        word = np.repeat(np.arange(len(words)), sizes)
+        depth = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        place, length, ids, weight = self._edges(codes, depth)
+        node = np.arange(len(codes)) + word + 1  # one more node before each word
+        sums = np.zeros(len(codes) + len(words))
+        sums[np.cumsum(sizes + 1) - sizes - 1] = 1.0
+        share = np.empty(len(place))
+        by_depth = np.argsort(depth[place], kind="stable")
+        borders = np.searchsorted(depth[place][by_depth], np.arange(sizes.max() + 1))
+        for low, high in zip(borders, borders[1:]):
+            edges = by_depth[low:high]
+            paths = weight[edges] * sums[node[place[edges]] - length[edges]]
+            first = np.flatnonzero(np.concatenate(([True], place[edges][1:] != place[edges][:-1])))
+            total = np.add.reduceat(paths, first)
+            ends = place[edges][first]
+            sums[node[ends]] = total
+            share[edges] = paths / np.repeat(total, np.diff(np.append(first, len(edges))))
+            for end in ends[total < 1e-200].tolist():
+                sums[max(node[end] - depth[end] - 1, node[end] - self._longest):node[end] + 1] *= 1e200
+        first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+        rank = np.arange(len(place)) - np.repeat(first, np.diff(np.append(first, len(place))))
+        for i in range(1, rank.max() + 1):
+            later = np.flatnonzero(rank == i)
+            share[later] += share[later - 1]
+        marks = (share * _ONE).astype(np.int64)
+        marks[np.append(first[1:], len(place)) - 1] = _ONE
+        return place * _ONE + np.minimum(marks, _ONE), ids, length
 
     def sample(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and the number of ids of each text. ``keys``: a 64-bit seed per text."""
@@ -108,21 +149,9 @@ class PieceLattice:
             found = _WORD.findall(" " + text)
             counts.append(len(found))
             words.extend([numbers.setdefault(word, len(numbers)) for word in found])
-        if len(self._filtered) > REMEMBERED:
-            self._filtered.clear()
-        tables = []
-        for word in numbers:
-            table = self._filtered.get(word)
-            if table is None:
-                table = self._filter(word)
-                if len(word) < 100:
-                    self._filtered[word] = table
-            tables.append(table)
-        sizes = np.array([table[0] for table in tables], dtype=np.int64)
+        sizes = np.array([len(word) for word in numbers], dtype=np.int64)
         bases = np.cumsum(sizes) - sizes
-        edges = np.array([len(table[2]) // 4 for table in tables])
-        ends = np.frombuffer(b"".join(table[1] for table in tables)) + np.repeat(bases, edges)
-        pieces, lengths = (np.frombuffer(b"".join(table[i] for table in tables), dtype=np.int32) for i in (2, 3))
+        ends, pieces, lengths = self._filter(list(numbers))
 
         word = np.array(words, dtype=np.int64)
         counts = np.array(counts)
@@ -132,9 +161,8 @@ class PieceLattice:
         active = np.arange(len(word))
         steps = []
         while len(active):
-            draw = (mix(seeds[active] + left[active].astype(np.uint64)) >> np.uint64(11)) * 2.0**-53
-            at = bases[word[active]] + left[active]
-            edge = np.searchsorted(ends, np.minimum(at - 1 + draw, np.nextafter(at.astype(float), 0)), side="right")
+            draw = (mix(seeds[active] + left[active].astype(np.uint64)) >> np.uint64(24)).astype(np.int64)
+            edge = np.searchsorted(ends, (bases[word[active]] + left[active] - 1) * _ONE + draw, side="right")
             steps.append((active, pieces[edge]))
             left[active] -= lengths[edge]
             active = active[left[active] > 0]

@@ -34,7 +34,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: int, size: int) -> np.ndarray:
+def powers(base: int, size: int) -> np.ndarray:
+    """``base`` to the powers 0 to ``size`` - 1, modulo 2 to the power 64."""
     table = _tables.get(base)
     if table is None or len(table) < size:
         table = np.full(max(size, _SLICE + (1 << 18)), base, dtype=np.uint64)
@@ -83,8 +84,8 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         edges = np.flatnonzero(space[1:] != space[:-1])
         starts, ends = edges[::2], edges[1::2]
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE[data] * _powers(_BASE, len(data)), out=sums[1:])
-        inverse = _powers(pow(_BASE, -1, 2**64), len(data))
+        np.cumsum(_BYTE[data] * powers(_BASE, len(data)), out=sums[1:])
+        inverse = powers(pow(_BASE, -1, 2**64), len(data))
         lengths = (ends - starts).astype(np.uint64)
         hashes.append(mix((sums[ends] - sums[starts]) * inverse[starts] + lengths))
         borders = np.cumsum([0] + [len(piece) + 1 for piece in pieces])
