@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from fleetmart.plans.silver_sql import DIM_ASSOCIADOS_SQL, DIM_INSTALADORES_SQL, DIM_VEICULOS_SQL, FCT_INSTALACOES_SQL
 from fleetmart.plans.sqlparts import day, plate, up
 
 CONTRACT_STATUS_HISTORY_SQL = f"""
@@ -75,84 +74,3 @@ def _percentiles(series: str) -> str:
   FROM (SELECT id_instalador, {series} AS v FROM f WHERE id_instalador IS NOT NULL) s WHERE v IS NOT NULL"""
 
 
-LEAD_TIME_PERCENTILES_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL}),
-t AS ({_percentiles('data_entrega - data_envio')}),
-u AS ({_percentiles('data_instalacao - data_entrega')}),
-ids AS (SELECT DISTINCT id_instalador FROM f WHERE id_instalador IS NOT NULL),
-tq AS (SELECT id_instalador, max(n) AS n, min(v) FILTER (WHERE le >= 0.5 * n) AS med,
-              min(v) FILTER (WHERE le >= 0.9 * n) AS p90 FROM t GROUP BY 1),
-uq AS (SELECT id_instalador, max(n) AS n, min(v) FILTER (WHERE le >= 0.5 * n) AS med,
-              min(v) FILTER (WHERE le >= 0.9 * n) AS p90 FROM u GROUP BY 1)
-SELECT ids.id_instalador, coalesce(tq.n, 0) AS n_transporte, CAST(tq.med AS INTEGER) AS mediana_transporte,
-       CAST(tq.p90 AS INTEGER) AS p90_transporte, coalesce(uq.n, 0) AS n_instalacao,
-       CAST(uq.med AS INTEGER) AS mediana_instalacao, CAST(uq.p90 AS INTEGER) AS p90_instalacao
-FROM ids LEFT JOIN tq USING (id_instalador) LEFT JOIN uq USING (id_instalador)
-"""
-
-INSTALLER_BACKLOG_AGING_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL}),
-r AS (SELECT id_instalador, DATE '2026-12-31' - data_entrega AS a, data_entrega FROM f
-      WHERE id_instalador IS NOT NULL AND status_envio = 'ENTREGUE' AND status_instalacao = 'PENDENTE')
-SELECT id_instalador, count(*) FILTER (WHERE a <= 7) AS ate_7, count(*) FILTER (WHERE a BETWEEN 8 AND 30) AS ate_30,
-       count(*) FILTER (WHERE a BETWEEN 31 AND 90) AS ate_90, count(*) FILTER (WHERE a > 90) AS acima_90,
-       count(*) FILTER (WHERE data_entrega IS NULL) AS sem_data, count(*) AS total
-FROM r GROUP BY 1
-"""
-
-PAYOUT_BY_MONTH_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL})
-SELECT id_instalador, strftime(data_instalacao, '%Y-%m') AS mes, count(*) AS instalacoes,
-       CAST(sum(valor_instalacao) AS DECIMAL(38,9)) AS valor, count(*) FILTER (WHERE valor_instalacao IS NULL) AS sem_preco
-FROM f WHERE id_instalador IS NOT NULL AND status_instalacao = 'INSTALADO' AND data_instalacao IS NOT NULL
-GROUP BY 1, 2
-"""
-
-CONSENT_RISK_BY_INSTALLER_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL})
-SELECT id_instalador, count(*) AS instalados, count(*) FILTER (WHERE termo_assinado = 'NÃO') AS sem_termo,
-       count(*) FILTER (WHERE termo_assinado IS NULL) AS termo_nulo,
-       CAST(count(*) FILTER (WHERE termo_assinado = 'NÃO') AS DOUBLE) / count(*) AS taxa_risco
-FROM f WHERE id_instalador IS NOT NULL AND status_instalacao = 'INSTALADO' GROUP BY 1
-"""
-
-TRANSIT_DAYS_BY_STATE_MONTH_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL})
-SELECT uf_entrega, strftime(data_envio, '%Y-%m') AS mes, count(*) AS envios,
-       avg(data_entrega - data_envio) AS media_dias, count(*) FILTER (WHERE data_entrega - data_envio < 0) AS negativos
-FROM f WHERE data_envio IS NOT NULL AND data_entrega IS NOT NULL AND uf_entrega IS NOT NULL GROUP BY 1, 2
-"""
-
-CANCELLATION_BY_BRAND_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL}), dv AS ({DIM_VEICULOS_SQL}),
-r AS (SELECT dv.marca, f.status_contrato FROM f LEFT JOIN dv ON f.id_veiculo = dv.id_veiculo)
-SELECT marca, count(*) FILTER (WHERE status_contrato IN ('ATIVO', 'ATIVO IRREGULAR', 'INATIVO')) AS contratos,
-       count(*) FILTER (WHERE status_contrato = 'INATIVO') AS cancelados,
-       CASE WHEN count(*) FILTER (WHERE status_contrato IN ('ATIVO', 'ATIVO IRREGULAR', 'INATIVO')) = 0 THEN NULL
-            ELSE CAST(count(*) FILTER (WHERE status_contrato = 'INATIVO') AS DOUBLE)
-                 / count(*) FILTER (WHERE status_contrato IN ('ATIVO', 'ATIVO IRREGULAR', 'INATIVO')) END
-         AS taxa_cancelamento
-FROM r GROUP BY marca
-"""
-
-MEMBER_360_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL}), da AS ({DIM_ASSOCIADOS_SQL}),
-g AS (
-  SELECT id_associado, count(DISTINCT id_veiculo) AS veiculos,
-         count(DISTINCT id_instalacao) FILTER (WHERE status_contrato IN ('ATIVO', 'ATIVO IRREGULAR')) AS contratos_vivos,
-         count(DISTINCT id_instalacao) FILTER (WHERE status_contrato = 'INATIVO') AS cancelados,
-         min(data_contrato) AS primeiro_contrato, max(data_contrato) AS ultimo_contrato
-  FROM f WHERE id_associado IS NOT NULL GROUP BY 1
-)
-SELECT g.id_associado, da.nome_associado, da."UF", veiculos, contratos_vivos, cancelados, primeiro_contrato,
-       ultimo_contrato
-FROM g LEFT JOIN da ON g.id_associado = da.id_associado
-"""
-
-INSTALLER_COVERAGE_BY_STATE_SQL = f"""
-WITH di AS ({DIM_INSTALADORES_SQL})
-SELECT uf, count(*) AS instaladores, count(*) FILTER (WHERE atende_pesados) AS pesados,
-       count(empresa_credenciada) AS credenciados, min(preco_padrao) AS preco_min, max(preco_padrao) AS preco_max,
-       count(*) FILTER (WHERE preco_padrao IS NULL) AS sem_preco
-FROM di GROUP BY uf
-"""

@@ -2,13 +2,6 @@
 
 from __future__ import annotations
 
-from fleetmart.plans.silver_sql import (
-    DIM_ASSOCIADOS_SQL,
-    DIM_DISPOSITIVOS_SQL,
-    DIM_INSTALADORES_SQL,
-    DIM_VEICULOS_SQL,
-    FCT_INSTALACOES_SQL,
-)
 from fleetmart.plans.sqlparts import akey, digits, money, order_rest, plate, strip, title, up
 from fleetmart.sources.bronze import ASSOCIADOS, BASE_FROTA, INSTALADORES, REF_MARCAS
 
@@ -81,25 +74,6 @@ SELECT imei, count(DISTINCT p) AS placas, count(*) AS linhas, min(ingested_at) A
 FROM k GROUP BY imei HAVING count(DISTINCT p) > 1
 """
 
-FANOUT_AUDIT_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL})
-SELECT id_instalacao, count(*) AS linhas, count(DISTINCT id_instalador) AS instaladores,
-       count(DISTINCT id_dispositivo) AS dispositivos, count(DISTINCT id_veiculo) AS veiculos
-FROM f GROUP BY id_instalacao HAVING count(*) > 1
-"""
-
-FACT_KEY_INTEGRITY_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL}),
-da AS ({DIM_ASSOCIADOS_SQL}), dv AS ({DIM_VEICULOS_SQL}), dd AS ({DIM_DISPOSITIVOS_SQL}), di AS ({DIM_INSTALADORES_SQL})
-""" + "\nUNION ALL\n".join(
-    f"""SELECT '{k}' AS chave, count(*) FILTER (WHERE f.{k} IS NULL) AS linhas_nulas,
-       count(*) FILTER (WHERE f.{k} IS NOT NULL AND f.{k} NOT IN (SELECT {k} FROM {d} WHERE {k} IS NOT NULL))
-         AS linhas_orfas,
-       count(DISTINCT f.{k}) FILTER (WHERE f.{k} IS NOT NULL AND f.{k} NOT IN (SELECT {k} FROM {d} WHERE {k} IS NOT NULL))
-         AS chaves_orfas
-FROM f"""
-    for k, d in [("id_associado", "da"), ("id_veiculo", "dv"), ("id_dispositivo", "dd"), ("id_instalador", "di")]
-)
 
 LOGISTICS_WITHOUT_CONTRACT_SQL = f"""
 WITH f AS (SELECT {plate('placa')} AS placa, ingested_at FROM base_frota),
@@ -130,25 +104,6 @@ FROM r WHERE nome IS NOT NULL AND nome NOT IN (SELECT nome FROM known)
 GROUP BY nome
 """
 
-INSTALLER_PRICE_CONFLICTS_SQL = f"""
-WITH r AS (
-  SELECT {up('instalador')} AS nome_instalador, {title('cidade')} AS cidade_base,
-         {money('valor_leves')} AS leve, {money('valor_pesados')} AS pesado
-  FROM instaladores WHERE instalador IS NOT NULL
-),
-g AS (
-  SELECT nome_instalador, cidade_base, count(*) AS registros,
-         count(DISTINCT leve) + max(CASE WHEN leve IS NULL THEN 1 ELSE 0 END) AS precos_padrao,
-         count(DISTINCT pesado) + max(CASE WHEN pesado IS NULL THEN 1 ELSE 0 END) AS precos_pesados
-  FROM r GROUP BY ALL
-),
-di AS ({DIM_INSTALADORES_SQL})
-SELECT g.nome_instalador, g.cidade_base, g.registros, g.precos_padrao, g.precos_pesados,
-       di.preco_padrao AS preco_escolhido
-FROM g LEFT JOIN di ON g.nome_instalador IS NOT DISTINCT FROM di.nome_instalador
-                   AND g.cidade_base IS NOT DISTINCT FROM di.cidade_base
-WHERE g.precos_padrao > 1 OR g.precos_pesados > 1
-"""
 
 BRAND_KEYWORD_MATCHES_SQL = f"""
 WITH m AS (SELECT DISTINCT modelo FROM associados WHERE modelo IS NOT NULL),

@@ -2,27 +2,8 @@
 
 from __future__ import annotations
 
-from fleetmart.plans.silver_sql import FCT_INSTALACOES_SQL
 from fleetmart.plans.sqlparts import digits, strip
 
-INSTALLER_SLA_BREACHES_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL})
-SELECT id_instalador, strftime(data_entrega, '%Y-%m') AS mes_entrega, count(*) AS entregues,
-       count(*) FILTER (WHERE status_instalacao = 'INSTALADO' AND data_instalacao IS NOT NULL
-                        AND data_instalacao - data_entrega <= 15) AS no_prazo,
-       count(*) FILTER (WHERE status_instalacao = 'INSTALADO' AND data_instalacao IS NOT NULL
-                        AND data_instalacao - data_entrega > 15) AS fora_prazo,
-       count(*) FILTER (WHERE status_instalacao = 'PENDENTE' AND DATE '2026-12-31' - data_entrega > 15)
-         AS pendentes_vencidos
-FROM f WHERE id_instalador IS NOT NULL AND data_entrega IS NOT NULL AND status_envio IN ('ENTREGUE', 'N/A')
-GROUP BY 1, 2
-"""
-
-TRACKERS_TO_RECOVER_SQL = f"""
-WITH f AS ({FCT_INSTALACOES_SQL})
-SELECT DISTINCT id_instalacao, id_veiculo, id_dispositivo, id_instalador, data_contrato, data_instalacao, uf_entrega
-FROM f WHERE status_contrato = 'INATIVO' AND status_instalacao = 'INSTALADO'
-"""
 
 MEMBER_CONTACT_CHANGES_SQL = f"""
 WITH r AS (

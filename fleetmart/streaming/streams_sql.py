@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from fleetmart.plans.silver_sql import DIM_ASSOCIADOS_SQL, DIM_DISPOSITIVOS_SQL
 from fleetmart.plans.sqlparts import order_rest, plate, up
 from fleetmart.sources.bronze import BASE_FROTA
 
@@ -30,5 +29,3 @@ SELECT d AT TIME ZONE 'UTC' AS janela_inicio, (d + INTERVAL 1 DAY) AT TIME ZONE
 FROM r GROUP BY d, uf
 """
 
-STREAM_DIM_DISPOSITIVOS_SQL = DIM_DISPOSITIVOS_SQL
-STREAM_UPSERT_DIM_ASSOCIADOS_SQL = DIM_ASSOCIADOS_SQL

@@ -95,6 +95,13 @@ def duck_rows(sql: str, folder: str, columns: list[str]):
     return [dict(zip(names, r)) for r in rel.fetchall()]
 
 
+def assert_same_frames(df, other, ignore: tuple[str, ...] = ("processed_at",)):
+    """Both DataFrames hold the same multiset of rows (order ignored)."""
+    columns = [c for c in df.columns if c not in ignore]
+    got, want = (rows_of([r.asDict() for r in frame.collect()], columns) for frame in (df, other))
+    assert want and got == want
+
+
 def assert_same_rows(df, sql: str, folder: str, ignore: tuple[str, ...] = ("processed_at",)):
     """The Spark result and the SQL result hold the same multiset of rows (order ignored)."""
     columns = [c for c in df.columns if c not in ignore]

@@ -6,9 +6,7 @@ import datetime as dt
 import decimal
 import os
 
-from conftest import duck_rows
 from fleetmart import jobs
-from fleetmart.plans.gold_sql import AGG_RANKING_PARCEIROS_SQL, AGG_STATUS_OPERACAO_SQL
 from fleetmart.sources.export import csv_lines, write_lines
 
 RANKING = ["nome_instalador", "cidade_base", "uf", "empresa_credenciada", "total_ordens_servico", "qtd_instalados",
@@ -32,7 +30,7 @@ def field(value) -> str:
 
 
 def test_ranking_export_lines(spark, sf_small):
-    rows = duck_rows(AGG_RANKING_PARCEIROS_SQL, sf_small, RANKING)
+    rows = [row.asDict() for row in jobs.agg_ranking_parceiros(spark, sf_small).collect()]
 
     def key(r):
         names = [(r[c] is not None, r[c] or "") for c in ("nome_instalador", "cidade_base", "uf",
@@ -45,7 +43,7 @@ def test_ranking_export_lines(spark, sf_small):
 
 
 def test_written_file_keeps_line_order(spark, sf_small, tmp_path):
-    rows = duck_rows(AGG_STATUS_OPERACAO_SQL, sf_small, [])
+    rows = [row.asDict() for row in jobs.agg_status_operacao(spark, sf_small).collect()]
     df = spark.createDataFrame([(r["uf_entrega"], r["qtd_instalados"]) for r in rows], "uf string, n long")
     lines = csv_lines(df, [df["n"].desc(), df["uf"].asc_nulls_first()])
     path = str(tmp_path / "out.csv")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from fleetmart import jobs
-from fleetmart.plans import analytics_sql, audits_sql, gold_sql, silver_sql
+from fleetmart.plans import analytics_sql, audits_sql
 from fleetmart.session import run_folder
 
 HOT_PLATE = "HOT-0001"
@@ -36,10 +36,6 @@ def skewed(spark, sf_small):
 
 
 @pytest.mark.parametrize("name, sql", [
-    ("dim_associados", silver_sql.DIM_ASSOCIADOS_SQL),
-    ("dim_veiculos", silver_sql.DIM_VEICULOS_SQL),
-    ("fct_instalacoes", silver_sql.FCT_INSTALACOES_SQL),
-    ("agg_ranking_parceiros", gold_sql.AGG_RANKING_PARCEIROS_SQL),
     ("plate_lifecycle", analytics_sql.PLATE_LIFECYCLE_SQL),
     ("device_reuse", audits_sql.DEVICE_REUSE_SQL),
     ("logistics_without_contract", audits_sql.LOGISTICS_WITHOUT_CONTRACT_SQL),

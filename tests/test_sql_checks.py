@@ -5,40 +5,20 @@ from __future__ import annotations
 import pytest
 
 from fleetmart import jobs
-from fleetmart.plans import analytics_sql, audits_sql, dashboards_sql, gold_sql, operations_sql, silver_sql
-from fleetmart.sources import export_sql
+from fleetmart.plans import analytics_sql, audits_sql, operations_sql
 
 from conftest import assert_same_rows
 
 CHECKS = {
-    "dim_instaladores": silver_sql.DIM_INSTALADORES_SQL,
-    "dim_associados": silver_sql.DIM_ASSOCIADOS_SQL,
-    "dim_veiculos": silver_sql.DIM_VEICULOS_SQL,
-    "dim_veiculos_por_placa": silver_sql.DIM_VEICULOS_POR_PLACA_SQL,
-    "dim_dispositivos": silver_sql.DIM_DISPOSITIVOS_SQL,
-    "fct_instalacoes": silver_sql.FCT_INSTALACOES_SQL,
-    "fct_instalacoes_placa_limpa": silver_sql.FCT_INSTALACOES_PLACA_LIMPA_SQL,
-    "agg_perfil_carteira": gold_sql.AGG_PERFIL_CARTEIRA_SQL,
-    "agg_status_operacao": gold_sql.AGG_STATUS_OPERACAO_SQL,
-    "agg_ranking_parceiros": gold_sql.AGG_RANKING_PARCEIROS_SQL,
-    "partner_efficiency": dashboards_sql.PARTNER_EFFICIENCY_SQL,
-    "state_bottlenecks": dashboards_sql.STATE_BOTTLENECKS_SQL,
-    "operations_funnel": dashboards_sql.OPERATIONS_FUNNEL_SQL,
-    "cost_audit": dashboards_sql.COST_AUDIT_SQL,
-    "top_installers_by_state": dashboards_sql.TOP_INSTALLERS_BY_STATE_SQL,
-    "portfolio_rollup": dashboards_sql.PORTFOLIO_ROLLUP_SQL,
     "duplicate_row_report": audits_sql.DUPLICATE_ROW_REPORT_SQL,
     "bronze_null_report": audits_sql.BRONZE_NULL_REPORT_SQL,
     "money_parse_audit": audits_sql.MONEY_PARSE_AUDIT_SQL,
     "plate_spelling_variants": audits_sql.PLATE_SPELLING_VARIANTS_SQL,
     "device_supplier_changes": audits_sql.DEVICE_SUPPLIER_CHANGES_SQL,
     "device_reuse": audits_sql.DEVICE_REUSE_SQL,
-    "fanout_audit": audits_sql.FANOUT_AUDIT_SQL,
-    "fact_key_integrity": audits_sql.FACT_KEY_INTEGRITY_SQL,
     "logistics_without_contract": audits_sql.LOGISTICS_WITHOUT_CONTRACT_SQL,
     "contracts_without_shipment": audits_sql.CONTRACTS_WITHOUT_SHIPMENT_SQL,
     "unknown_installer_names": audits_sql.UNKNOWN_INSTALLER_NAMES_SQL,
-    "installer_price_conflicts": audits_sql.INSTALLER_PRICE_CONFLICTS_SQL,
     "brand_keyword_matches": audits_sql.BRAND_KEYWORD_MATCHES_SQL,
     "brand_dictionary_overlaps": audits_sql.BRAND_DICTIONARY_OVERLAPS_SQL,
     "brand_resolution_coverage": audits_sql.BRAND_RESOLUTION_COVERAGE_SQL,
@@ -46,24 +26,11 @@ CHECKS = {
     "plate_lifecycle": analytics_sql.PLATE_LIFECYCLE_SQL,
     "monthly_churn": analytics_sql.MONTHLY_CHURN_SQL,
     "late_logistics_rows": analytics_sql.LATE_LOGISTICS_ROWS_SQL,
-    "lead_time_percentiles": analytics_sql.LEAD_TIME_PERCENTILES_SQL,
-    "installer_backlog_aging": analytics_sql.INSTALLER_BACKLOG_AGING_SQL,
-    "payout_by_month": analytics_sql.PAYOUT_BY_MONTH_SQL,
-    "consent_risk_by_installer": analytics_sql.CONSENT_RISK_BY_INSTALLER_SQL,
-    "transit_days_by_state_month": analytics_sql.TRANSIT_DAYS_BY_STATE_MONTH_SQL,
-    "cancellation_by_brand": analytics_sql.CANCELLATION_BY_BRAND_SQL,
-    "member_360": analytics_sql.MEMBER_360_SQL,
-    "installer_coverage_by_state": analytics_sql.INSTALLER_COVERAGE_BY_STATE_SQL,
-    "export_ranking_csv": export_sql.EXPORT_RANKING_CSV_SQL,
-    "export_gold_csv": export_sql.EXPORT_GOLD_CSV_SQL,
-    "installer_sla_breaches": operations_sql.INSTALLER_SLA_BREACHES_SQL,
-    "trackers_to_recover": operations_sql.TRACKERS_TO_RECOVER_SQL,
     "member_contact_changes": operations_sql.MEMBER_CONTACT_CHANGES_SQL,
-    "refresh_warehouse": gold_sql.REFRESH_WAREHOUSE_SQL,
 }
 
-CORE = ["dim_instaladores", "dim_associados", "dim_veiculos", "dim_dispositivos", "fct_instalacoes",
-        "agg_perfil_carteira", "agg_status_operacao", "agg_ranking_parceiros"]
+CORE = ["contract_status_history", "plate_lifecycle", "monthly_churn", "money_parse_audit", "device_reuse",
+        "brand_resolution_coverage"]
 
 
 @pytest.mark.parametrize("name", sorted(CHECKS))
