@@ -28,7 +28,7 @@ from fleetmart.llm.words import mix, powers
 
 SPACE = "▁"
 SHARPNESS = 1.0
-BATCH_CHARS = 3 << 19
+BATCH_CHARS = 1 << 20
 _ONE = 1 << 40
 _FACTOR = 0xD6E8FEB86659FD95
 _WORD = re.compile(r"\n| *[^ \n]+| +(?=\n|\Z)")
@@ -63,6 +63,10 @@ class PieceLattice:
         for byte, i in enumerate(self._byte):
             self._bytes[i] = bytes([byte])
 
+        self._lengths = np.array([len(piece) for piece in self._bytes])
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._joined = np.frombuffer(b"".join(self._bytes), dtype=np.uint8)
+
     @classmethod
     def load(cls, path: str, sharpness: float = SHARPNESS) -> PieceLattice:
         """The lattice of this model; one per worker process."""
@@ -181,6 +185,14 @@ class PieceLattice:
         text = np.repeat(np.arange(len(texts)), counts)
         return ids, np.bincount(text[owner], minlength=len(texts))
 
+    def decode_all(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """The UTF-8 bytes of several texts, whose ids follow each other."""
+        lengths = self._lengths[ids]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        data = self._joined[np.arange(ends[-1]) + np.repeat(self._starts[ids] - ends[:-1], lengths)].tobytes()
+        borders = ends[np.concatenate(([0], np.cumsum(counts)))].tolist()
+        return [data[low + 1:high] for low, high in zip(borders, borders[1:])]
+
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids, whichever segmentation it is."""
         return b"".join([self._bytes[i] for i in ids])[1:].decode()
@@ -194,16 +206,20 @@ def _encode(path: str, sharpness: float):
             present = np.array([row[2] is not None for row in rows])
             keys = np.array([row[1] for row in rows], dtype=np.int64).view(np.uint64)
             ids, found = lattice.sample([row[2] for row in rows if row[2] is not None], keys[present])
+            texts = iter(lattice.decode_all(ids, found))
+            lossless = [row[2] is None or next(texts) == row[2].encode() for row in rows]
             counts = np.zeros(len(rows), dtype=np.int64)
             counts[present] = found
             offsets = pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32(), mask=np.append(~present, False))
             return pa.RecordBatch.from_arrays(
-                [pa.array([row[0] for row in rows], pa.int64()), pa.array([row[2] for row in rows], pa.string()),
-                 pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))], names=["doc_id", "text", "ids"])
+                [pa.array([row[0] for row in rows], pa.int64()),
+                 pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())), pa.array(lossless)],
+                names=["doc_id", "ids", "lossless"])
 
         for batch in batches:
             rows, size = [], 0
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
+            for row in (tuple(row.values()) for low in range(0, batch.num_rows, 64)
+                        for row in batch.slice(low, 64).to_pylist()):
                 rows.append(row)
                 size += len(row[2] or "")
                 if size > BATCH_CHARS:
@@ -215,13 +231,14 @@ def _encode(path: str, sharpness: float):
 
 
 def encode_pieces(docs: DataFrame, model: str, seed: int = 0, sharpness: float = SHARPNESS) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, text and ids, a segmentation drawn with the row's key.
+    """One row per row of ``docs`` (doc_id, text): doc_id, ids and lossless.
 
-    ``model`` is the path of the model file. A larger ``sharpness`` favours likely segmentations more.
+    ids is a segmentation drawn with the row's key; it is decoded at once, and lossless tells that the exact text came
+    back. ``model`` is the path of the model file. A larger ``sharpness`` favours likely segmentations more.
     """
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.lit(seed), "doc_id").alias("key"),
                        F.col("text").cast("string")).mapInArrow(
-        _encode(model, sharpness), "doc_id long, text string, ids array<int>")
+        _encode(model, sharpness), "doc_id long, ids array<int>, lossless boolean")
 
 
 def decode_pieces(rows: DataFrame, model: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

@@ -18,7 +18,7 @@ from fleetmart.llm.exact_dedup import duplicate_groups
 from fleetmart.llm.nearest import nearest_vectors
 from fleetmart.llm.packing import pack_documents
 from fleetmart.llm.pages import extract_main_text
-from fleetmart.llm.pieces import decode_pieces, encode_pieces
+from fleetmart.llm.pieces import encode_pieces
 from fleetmart.llm.repeats import remove_repeated_passages
 from fleetmart.llm.simhash import near_duplicate_groups
 from fleetmart.llm.token_totals import TokenTotals, count_tokens, signed_changes
@@ -90,9 +90,7 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding gives back its text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(_table(spark, root, "documents"), model), model)
-    return decoded.select("doc_id", "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+    return encode_pieces(_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -29,13 +29,12 @@ def test_samples_decode_to_the_exact_text(documents, model):
     got = decode_pieces(encoded, model).collect()
     assert sorted((str(r.doc_id), r.decoded) for r in got if r.doc_id is not None) == \
         sorted((str(i), t) for i, t, _ in rows if i is not None)
-    assert all(r.decoded == r.text for r in got)
-    assert all((r.ids is None) == (r.text is None) for r in got)
+    assert all(r.lossless and (r.ids is None) == (r.decoded is None) for r in got)
     again = encode_pieces(docs.repartition(5), model).collect()
     assert sorted(map(str, again)) == sorted(map(str, encoded.collect()))
     assert sorted(map(str, encode_pieces(docs, model, seed=1).collect())) != sorted(map(str, again))
     library = SentencePieceProcessor(model_file=model)
-    assert all(library.decode(r.ids) == r.text for r in got if r.text and "▁" not in r.text)
+    assert all(library.decode(r.ids) == r.decoded for r in got if r.decoded and "▁" not in r.decoded)
     assert encode_pieces(docs.limit(0), model).collect() == []
 
 
