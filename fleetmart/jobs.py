@@ -3,21 +3,26 @@
 Every job reads the bronze Parquet tables (``<root>/<name>.parquet``), builds
 what it needs in a fresh warehouse folder under the session's shared folder
 (``spark.checkpoint.dir``), and returns its result as a DataFrame. Jobs that
-publish a table or file write it there as part of the run.
+publish a table or file write it there as part of the run; with the session
+setting ``fleetmart.home`` they keep it in that folder instead, where the next
+run replaces it or carries on from it.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.plans import analytics, audits, dashboards, graphs, incremental, learning, operations, silver
-from fleetmart.plans.refresh import WarehouseBuild
+from fleetmart.plans.refresh import SILVER_TABLES, WarehouseBuild
 from fleetmart.plans.refresh import refresh_warehouse as _refresh
-from fleetmart.session import run_folder
+from fleetmart.session import job_folder
 from fleetmart.sources import csv_ingest
 from fleetmart.sources.bronze import COLUMNS, Bronze
-from fleetmart.sources.export import csv_lines, write_lines
+from fleetmart.sources.export import csv_lines, csv_records, write_csv, write_lines
 from fleetmart.sources.warehouse import Warehouse
 from fleetmart.streaming import jobs as streaming
 
@@ -84,8 +89,8 @@ def agg_ranking_parceiros(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Full refresh into a new warehouse folder; one row per table with its row count."""
-    return _refresh(spark, root, Warehouse.for_run(spark))
+    """Full refresh of the warehouse; one row per table with its row count."""
+    return _refresh(spark, root, Warehouse(spark, job_folder(spark, "warehouse", root)))
 
 
 # ---------------------------------------------------------------- dashboards
@@ -123,11 +128,11 @@ def portfolio_rollup(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- exports
 
 def export_ranking_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Partner scorecard as CSV lines, most installs first; the file is written under the run folder."""
+    """Partner scorecard as CSV lines, most installs first; the file is written too."""
     ranking = _build(spark, root).agg_ranking_parceiros()
     order = [F.col("qtd_instalados").desc()] + [F.col(c).asc_nulls_first() for c in dashboards.PARTNER_KEYS]
     lines = csv_lines(ranking, order)
-    write_lines(lines, f"{run_folder(spark, 'export')}/agg_ranking_parceiros.csv")
+    write_lines(lines, f"{job_folder(spark, 'export', root)}/agg_ranking_parceiros.csv")
     return lines
 
 
@@ -135,7 +140,7 @@ def export_gold_csv(spark: SparkSession, root: str) -> DataFrame:
     """Portfolio and operations tables as CSV lines in report order; both files are written."""
     build = _build(spark, root)
     build.ensure(["agg_perfil_carteira", "agg_status_operacao"])
-    folder = run_folder(spark, "export")
+    folder = job_folder(spark, "export", root)
     portfolio = csv_lines(build.agg_perfil_carteira(), [
         F.col("mes_referencia").desc_nulls_last(), F.col("uf").asc_nulls_first(),
         F.col("contratos_ativos").desc_nulls_last(), F.col("linha_veiculo").asc_nulls_first()])
@@ -148,6 +153,25 @@ def export_gold_csv(spark: SparkSession, root: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+EXPORT_STAMP = datetime(2027, 1, 1, tzinfo=timezone.utc)
+
+
+def export_silver_csv(spark: SparkSession, root: str, at: datetime = EXPORT_STAMP) -> DataFrame:
+    """The four dimensions and the installation fact as CSV records, in no order; the files are written too.
+
+    ``at`` is the processing time that the dimensions carry.
+    """
+    build = WarehouseBuild(spark, root, at=at)
+    build.ensure(SILVER_TABLES)
+    folder = job_folder(spark, "export", root)
+    records = []
+    for name in SILVER_TABLES:
+        table = getattr(build, name)()
+        write_csv(table, f"{folder}/{name}.csv")
+        records.append(csv_records(table).select(F.lit(f"{name}.csv").alias("arquivo"), "texto"))
+    return reduce(DataFrame.unionByName, records)
+
+
 # ---------------------------------------------------------------- audits
 
 def _bronze_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
@@ -334,7 +358,10 @@ def approx_top_models(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, root: str, table: str) -> DataFrame:
     lines = Bronze(spark, root).arquivos_csv()
-    return csv_ingest.ingest_csv(lines, table, Warehouse.for_run(spark, "ingest"))
+    warehouse = Warehouse(spark, job_folder(spark, "ingest", root))
+    loaded = csv_ingest.ingest_csv(lines, table, warehouse)
+    stored = warehouse.read_if_present("bronze", table)  # with the files of earlier runs
+    return loaded if stored is None else stored
 
 
 def ingest_associados_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -379,43 +406,43 @@ def _stream_files(root: str, table: str) -> str:
     return f"{root}/{table}[.]parquet"
 
 
-def _stream_paths(spark: SparkSession, purpose: str) -> streaming.StreamPaths:
-    return streaming.StreamPaths(run_folder(spark, purpose))
+def _stream_paths(spark: SparkSession, root: str, purpose: str) -> streaming.StreamPaths:
+    return streaming.StreamPaths(job_folder(spark, purpose, root))
 
 
 def stream_latest_fleet_status(spark: SparkSession, root: str) -> DataFrame:
     """Current-status table: each raw plate's latest logistics report, maintained from the stream."""
-    paths = _stream_paths(spark, "fleet-status")
+    paths = _stream_paths(spark, root, "fleet-status")
     streaming.latest_fleet_status(spark, _stream_files(root, "base_frota"), paths)
     return streaming.fleet_status_table(spark, paths)
 
 
 def stream_status_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Current tracker status counts per state, moved as plates' latest reports change."""
-    paths = _stream_paths(spark, "fleet-status")
+    paths = _stream_paths(spark, root, "fleet-status")
     streaming.latest_fleet_status(spark, _stream_files(root, "base_frota"), paths)
     return streaming.status_counts_table(spark, paths)
 
 
 def stream_daily_loads(spark: SparkSession, root: str) -> DataFrame:
     """Reports and distinct plates per load day and state, from the logistics stream."""
-    paths = _stream_paths(spark, "daily-loads")
+    paths = _stream_paths(spark, root, "daily-loads")
     streaming.daily_loads(spark, _stream_files(root, "base_frota"), paths)
     return streaming.daily_loads_table(spark, paths)
 
 
 def stream_dim_dispositivos(spark: SparkSession, root: str) -> DataFrame:
     """Device dimension maintained from the logistics stream."""
-    paths = _stream_paths(spark, "devices")
+    paths = _stream_paths(spark, root, "devices")
     streaming.device_dimension(spark, _stream_files(root, "base_frota"), paths)
-    return streaming.keyed_table(spark, paths.table("dim_dispositivos"))
+    return streaming.keyed_table(spark, paths, "dim_dispositivos")
 
 
 def stream_upsert_dim_associados(spark: SparkSession, root: str) -> DataFrame:
     """Member dimension kept current from the contract-load stream."""
-    paths = _stream_paths(spark, "members")
+    paths = _stream_paths(spark, root, "members")
     streaming.member_dimension(spark, _stream_files(root, "associados"), paths)
-    return streaming.keyed_table(spark, paths.table("dim_associados"))
+    return streaming.keyed_table(spark, paths, "dim_associados")
 
 
 # ---------------------------------------------------------------- learned estimates
@@ -446,7 +473,7 @@ def incremental_fct_instalacoes(spark: SparkSession, root: str) -> DataFrame:
     """Installation fact built from rows loaded up to 60% of the load history, then brought
     up to date in two increments (to 80%, then to the latest load)."""
     bronze = Bronze(spark, root)
-    state = incremental.IncrementalFact(spark, run_folder(spark, "incremental"))
+    state = incremental.IncrementalFact(spark, job_folder(spark, "incremental", root))
     for upper in incremental.load_time_cuts(bronze, [0.6, 0.8]):
         state.apply(bronze, upper)
     return state.fact()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions import days_between, digits_only, month_key, parse_date, plate, up, utc_date, utc_month
 from fleetmart.operators.metrics import count_when, safe_ratio
 from fleetmart.plans.gold import CANCELLED, LIVE
+from fleetmart.session import shared_dir
 from fleetmart.sources.bronze import BASE_FROTA
 
 STOCK_PLATE = "ESTOQUE"
@@ -26,21 +27,38 @@ def _valid(c):
 def contract_status_history(associados: DataFrame) -> DataFrame:
     """Status changes per cleaned plate across loads: the first status and every change.
 
-    The rows are hash-partitioned by plate once; the distinct step and both
-    windows then reuse that partitioning, so the job shuffles once.
+    The distinct loads are cut into ranges of plate and time, so a plate with
+    very many of them is spread over several tasks. Changes are found within
+    each range; the status and the number of changes that a range starts with
+    come from one summary row per plate and range.
     """
-    triples = (associados.select(plate("placa").alias("placa"), "ingested_at", up("situacao").alias("s"))
-               .where(_valid(F.col("placa")))
-               .repartition("placa")
-               .distinct())
-    by_plate = Window.partitionBy("placa").orderBy("ingested_at", F.col("s").asc_nulls_first())
-    previous = F.lag("s").over(by_plate)
-    first = F.row_number().over(by_plate) == 1
-    flagged = triples.withColumn("status_anterior", previous).withColumn("_first", first)
-    changes = flagged.where(F.col("_first") | ~F.col("s").eqNullSafe(F.col("status_anterior")))
-    numbered = Window.partitionBy("placa").orderBy("ingested_at", F.col("s").asc_nulls_first())
-    return changes.select("placa", "ingested_at", F.col("s").alias("status_contrato"), "status_anterior",
-                          F.row_number().over(numbered).cast("int").alias("mudanca"))
+    loads = (associados.select(plate("placa").alias("placa"), "ingested_at", up("situacao").alias("s"))
+             .where(_valid(F.col("placa"))).distinct()
+             .repartitionByRange("placa", "ingested_at", "s").withColumn("_range", F.spark_partition_id()))
+    shared_dir(associados.sparkSession)
+    # Range borders are drawn from a sample; stored once, so that both uses below see the same ones.
+    loads = loads.checkpoint()
+    in_range = Window.partitionBy("placa", "_range").orderBy("ingested_at", F.col("s").asc_nulls_first())
+    steps = loads.withColumns({"_before": F.lag("s").over(in_range), "_first": F.row_number().over(in_range) == 1})
+    changes = steps.where(F.col("_first") | ~F.col("s").eqNullSafe(F.col("_before")))
+
+    moment = F.struct("ingested_at", "s")
+    ranges = loads.groupBy("placa", "_range").agg(F.min(moment)["s"].alias("_opens"), F.max(moment)["s"].alias("_closes"))
+    ranges = ranges.join(changes.groupBy("placa", "_range").agg(F.count("*").alias("_n")), ["placa", "_range"])
+    by_plate = Window.partitionBy("placa").orderBy("_range")
+    ranges = ranges.withColumns({"_carried": F.lag("_closes").over(by_plate),
+                                 "_start": F.row_number().over(by_plate) == 1})
+    repeats = (~F.col("_start") & F.col("_opens").eqNullSafe(F.col("_carried"))).cast("int")
+    earlier = by_plate.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_repeats", repeats).withColumn(
+        "_number", F.coalesce(F.sum(F.col("_n") - F.col("_repeats")).over(earlier), F.lit(0)) - F.col("_repeats"))
+
+    numbered = changes.withColumn("_place", F.row_number().over(in_range)).join(
+        ranges.select("placa", "_range", "_carried", "_repeats", "_number"), ["placa", "_range"])
+    return numbered.where(~F.col("_first") | (F.col("_repeats") == 0)).select(
+        "placa", "ingested_at", F.col("s").alias("status_contrato"),
+        F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_before")).alias("status_anterior"),
+        (F.col("_number") + F.col("_place")).cast("int").alias("mudanca"))
 
 
 def plate_lifecycle(base_frota: DataFrame) -> DataFrame:
@@ -202,10 +220,16 @@ def installer_coverage_by_state(dim_instaladores: DataFrame) -> DataFrame:
 
 
 def audit_sample_by_state(fact: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample of installations with a delivery state: each row kept independently."""
-    return (fact.where(F.col("uf_entrega").isNotNull())
-            .sample(withReplacement=False, fraction=fraction, seed=seed)
-            .select("uf_entrega", "id_instalacao", "id_instalador", "status_instalacao", "data_instalacao"))
+    """Random sample of installations with a delivery state: each row kept independently.
+
+    The draw is a hash of the row, the seed and a number that tells equal rows
+    apart, so the same seed gives the same rows however they are partitioned.
+    """
+    columns = ["uf_entrega", "id_instalacao", "id_instalador", "status_instalacao", "data_instalacao"]
+    rows = (fact.where(F.col("uf_entrega").isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+            .select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy")))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *columns), F.lit(1_000_000))
+    return rows.where(draw < round(fraction * 1_000_000)).select(*columns)
 
 
 # ---------------------------------------------------------------- approximate summaries of bronze

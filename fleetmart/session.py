@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,23 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Session setting: folder in which jobs keep what they publish, from one run to the next.
+HOME_SETTING = "fleetmart.home"
+
+
+def job_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """Where a job keeps what it publishes, apart for each folder of source tables.
+
+    Without the setting ``fleetmart.home`` every run has a new folder.
+    """
+    home = spark.conf.get(HOME_SETTING, None)
+    if not home:
+        return run_folder(spark, purpose)
+    source = source.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9.]+", "-", source).strip("-")
+    return f"{home.rstrip('/')}/{name}-{zlib.crc32(source.encode()):08x}/{purpose}"
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/fleetmart-{purpose}-{uuid.uuid4().hex[:12]}"

@@ -5,9 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+from collections import Counter
+from decimal import Decimal
+
+import pytest
 
 from fleetmart import jobs
-from fleetmart.sources.export import csv_lines, write_lines
+from fleetmart.session import job_folder, run_folder
+from fleetmart.sources.export import csv_lines, csv_records, write_csv, write_lines
 
 RANKING = ["nome_instalador", "cidade_base", "uf", "empresa_credenciada", "total_ordens_servico", "qtd_instalados",
            "qtd_pendentes", "qtd_removidos", "valor_total_repassado", "qtd_em_transito", "qtd_entregues",
@@ -66,3 +71,37 @@ def test_field_formats(spark):
     assert lines[2] == '"a, b",7560,8.3,true,2024-01-02'
     assert lines[3] == '" q""x ",95.5,0.0,,'
     assert lines[4] == ",0,,false,"
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_csv_files_hold_a_header_each(spark, ansi):
+    rows = [(i, Decimal(i * 50) / 100, None if i % 7 else f'a "b", {i}') for i in range(40)] + [(1, Decimal("0.5"), None)]
+    table = spark.createDataFrame(rows, "n int, money decimal(38,9), t string").repartition(3)
+    path = run_folder(spark, "csv-test")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        write_csv(table, path)
+        records = sorted(r[0] for r in csv_records(table).collect())
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert records == sorted(["n,money,t", "1,0.5,", "1,0.5,", '0,0,"a ""b"", 0"'] + [
+        f"{i},{i / 2:g}," + ("" if i % 7 else f'"a ""b"", {i}"') for i in range(2, 40)])
+    read = spark.read.csv(path, header=True, escape='"', schema="n int, money decimal(38,9), t string")
+    assert Counter(map(tuple, read.collect())) == Counter(rows)
+    write_csv(table.limit(0), path)
+    assert [r[0] for r in spark.read.text(path).collect()] == ["n,money,t"]
+
+
+def test_published_files_keep_their_place(spark, sf_tiny):
+    """With a home folder a second run replaces the files, carries streams on and lists earlier loads again."""
+    home = run_folder(spark, "home-test")
+    spark.conf.set("fleetmart.home", home)
+    try:
+        for job in (jobs.export_silver_csv, jobs.stream_daily_loads, jobs.ingest_instaladores_csv):
+            first, second = (Counter(map(str, job(spark, sf_tiny).collect())) for _ in range(2))
+            assert first and first == second
+        folder = job_folder(spark, "export", sf_tiny)
+        written = spark.read.text(f"{folder}/dim_instaladores.csv").distinct().count()
+    finally:
+        spark.conf.unset("fleetmart.home")
+    assert folder.startswith(home) and written > 1
