@@ -1,15 +1,16 @@
 """Scoring texts with a class-based bigram language model.
 
 Every word belongs to one class, as in Brown clustering: the probability of a word after another is that of its class
-after the other's class, times that of the word within its class. Classes are found by exchange clustering. Exchanges
-are first run to convergence on the frequent words of at most ``SAMPLE_TEXTS`` texts; then one exchange over all
-training texts moves every word, rare or frequent, to the class where its neighbours are most likely. Word counts,
-class transitions and all other statistics come from all training texts.
+after the other's class, times that of the word within its class. Classes are found by exchange clustering over all
+training texts. Words start in classes dealt by their hash. In each round the classes before and after every word are
+counted in all texts and summed by word, every word moves to the class where its neighbours are most likely, and the
+table of class neighbours is counted anew. Words that move at once can get in each other's way, so after the first
+rounds only every other word may move. It ends when the words that move have few of the tokens.
 
 A word that training texts do not have stands for all unseen words together. Its probability after each class is that
 of words seen only once (Good-Turing), so the probabilities of all words and the unseen one add up to one.
 
-The vocabulary is never in one place: chunks of documents send their distinct words with counts and neighbour classes
+The vocabulary is never in one place: chunks of documents send their distinct words with their neighbours' classes
 to buckets of words, which answer each chunk with the total count and the class of each of its words.
 
 NULL counts as empty; such a text has one token, the end of the text. Repeated rows count and are scored each.
@@ -24,122 +25,95 @@ from pyspark.sql import functions as F
 
 from fleetmart.llm.chunks import in_chunks, slices
 from fleetmart.llm.words import text_bytes, word_hashes
+from fleetmart.session import run_folder
 
 CLASSES = 32
-SAMPLE_TEXTS = 1500
-SAMPLE_TEXT_BYTES = 32_000
-SAMPLE_WORDS = 2000
-SWEEPS = 8
+ROUNDS = 12
+FREE_ROUNDS = 3  # rounds in which all words may move
+SETTLED = 0.03  # share of tokens whose words still move when the classes count as found
 # Weight, in tokens, of the overall class frequencies in the transitions from one class.
 PRIOR_TOKENS = 20.0
 END, RARE = CLASSES, CLASSES + 1  # the class of the end of a text; that of words without a known class
 STATES = CLASSES + 2
 _END_WORD = np.uint64(1)
+_DROP_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ENCODED = ("chunk int, doc_ids array<bigint>, train binary, sizes binary, words binary, tokens binary, "
+            "model array<double>")
+_COUNTED = "bucket int, chunk int, words binary, classes binary, kinds binary, near binary, times binary"
 _ANSWER = "chunk int, bucket int, counts binary, classes binary, model array<double>"
 
 
-def _xlogx(values: np.ndarray) -> np.ndarray:
-    return values * np.log(np.maximum(values, 1e-300))
-
-
-def exchange_clusters(words: np.ndarray, classes: int = CLASSES) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of the ``SAMPLE_WORDS`` most frequent words of a token stream, by exchange clustering.
-
-    Each word in turn moves to the class that gives the class bigrams the highest likelihood, until nothing moves or
-    ``SWEEPS`` sweeps are done. Returns the words in order and their classes.
-    """
-    distinct, place, count = np.unique(words, return_inverse=True, return_counts=True)
-    frequent = np.sort(np.argsort(-count, kind="stable")[:SAMPLE_WORDS])
-    number = np.full(len(distinct), -1)
-    number[frequent] = np.arange(len(frequent))
-    tokens = number[place]
-    label = np.empty(len(frequent), dtype=np.int64)
-    label[np.argsort(-count[frequent], kind="stable")] = np.arange(len(frequent)) % classes
-    is_end = distinct[frequent] == _END_WORD
-    label[is_end] = END
-    states = np.append(label, RARE)  # state of each frequent word, and of all others
-    n = len(frequent)
-    pairs, times = np.unique(np.where(tokens[:-1] < 0, n, tokens[:-1]) * (n + 1)
-                             + np.where(tokens[1:] < 0, n, tokens[1:]), return_counts=True)
-    left, right = pairs // (n + 1), pairs % (n + 1)
-    table = np.zeros((STATES, STATES))
-    np.add.at(table, (states[left], states[right]), times)
-    by_right = np.argsort(right, kind="stable")
-    after = np.searchsorted(left, np.arange(n + 1))
-    before = np.searchsorted(right[by_right], np.arange(n + 1))
-    for _ in range(SWEEPS):
-        moved = False
-        for word in np.flatnonzero(~is_end):
-            own = states[word]
-            out, into = slice(after[word], after[word + 1]), by_right[before[word]:before[word + 1]]
-            twice = times[out][right[out] == word].sum()
-            following = np.bincount(states[right[out]], times[out], STATES)
-            preceding = np.bincount(states[left[into]], times[into], STATES)
-            following[own] -= twice
-            preceding[own] -= twice
-            table[own] -= following
-            table[:, own] -= preceding
-            table[own, own] -= twice
-            kept = table[:classes, :]
-            row = (_xlogx(kept + following) - _xlogx(kept)).sum(axis=1)
-            column = (_xlogx(table[:, :classes].T + preceding) - _xlogx(table[:, :classes].T)).sum(axis=1)
-            own_cell = np.diagonal(table)[:classes]
-            both = (_xlogx(own_cell + following[:classes] + preceding[:classes] + twice) + _xlogx(own_cell)
-                    - _xlogx(own_cell + following[:classes]) - _xlogx(own_cell + preceding[:classes]))
-            sums = [(table.sum(axis=axis)[:classes], extra.sum() + twice)
-                    for axis, extra in ((1, following), (0, preceding))]
-            gain = row + column + both - sum(_xlogx(total + more) - _xlogx(total) for total, more in sums)
-            best = int(gain.argmax())
-            if gain[best] <= gain[own] + 1e-9:
-                best = own
-            moved |= best != own
-            states[word] = best
-            table[best] += following
-            table[:, best] += preceding
-            table[best, best] += twice
-        if not moved:
-            break
-    return distinct[frequent], states[:n]
-
-
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All words, upper-case ASCII letters lowered, with an end after each text; the number of tokens of each text."""
     words, counts = word_hashes([text.lower() for text in texts])
     return np.insert(words, np.cumsum(counts), _END_WORD), counts + 1
 
 
-def _known_states(distinct: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    words, states = known
-    if not len(words):
-        return np.where(distinct == _END_WORD, END, RARE)
-    at = np.minimum(np.searchsorted(words, distinct), len(words) - 1)
-    return np.where(distinct == _END_WORD, END, np.where(words[at] == distinct, states[at], RARE))
+def _first_classes(words: np.ndarray) -> np.ndarray:
+    return np.where(words == _END_WORD, END, words % np.uint64(CLASSES)).astype(np.uint8)
 
 
-def _count(bits: int, known: tuple[np.ndarray, np.ndarray]):
-    """A chunk's distinct words by bucket, with training counts and the classes of their neighbours."""
-    def run(table: pa.Table) -> pa.Table:
-        tokens, sizes = _tokens(text_bytes(table["text"]))
-        distinct, place = np.unique(tokens, return_inverse=True)
-        train = np.repeat(table["train"].to_numpy(), sizes)
-        states = _known_states(distinct, known)[place]
-        previous = np.concatenate(([END], states[:-1]))
-        following = np.concatenate((states[1:], [END]))
-        word = place[train] * (2 * STATES)
-        near, times = np.unique(np.concatenate((word + previous[train], word + STATES + following[train])),
-                                return_counts=True)
-        counts = np.bincount(place[train], minlength=len(distinct)).astype("<u4")
-        kinds = np.bincount(near // (2 * STATES), minlength=len(distinct)).astype(np.uint8)
+def _neighbours(states: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class before and, plus ``STATES``, the class after each training token."""
+    previous = np.concatenate(([END], states[:-1]))
+    following = np.concatenate((states[1:], [END]))
+    return previous[train], following[train] + STATES
+
+
+def _encode(table: pa.Table) -> pa.Table:
+    """A chunk's distinct words and its tokens as places among them, with the class neighbours of the first classes."""
+    tokens, sizes = _tokens(text_bytes(table["text"]))
+    words, place = np.unique(tokens, return_inverse=True)
+    train = table["train"].to_numpy()
+    states = _first_classes(words)[place].astype(np.int64)
+    inside = np.repeat(train, sizes)
+    own = states[inside] * (2 * STATES)
+    model = sum(np.bincount(own + near, minlength=2 * STATES**2) for near in _neighbours(states, inside))
+    doc_ids = pa.array([table["doc_id"].to_pylist()], pa.list_(pa.int64()))
+    return pa.table({"chunk": table["chunk"][:1], "doc_ids": doc_ids,
+                     "train": [train.tobytes()], "sizes": [sizes.astype("<i8").tobytes()], "words": [words.tobytes()],
+                     "tokens": [place.astype("<u4").tobytes()], "model": [model.astype(float).tolist()]})
+
+
+class _Chunk:
+    """The tokens of an encoded chunk."""
+
+    def __init__(self, table: pa.Table):
+        def array(name: str, kind: str) -> np.ndarray:
+            return np.frombuffer(table[name][0].as_py(), dtype=kind)
+
+        self.number = table["chunk"][0].as_py()
+        self.train, self.sizes = array("train", "?"), array("sizes", "<i8")
+        self.words, self.tokens = array("words", "<u8"), array("tokens", "<u4")
+        self.inside = np.repeat(self.train, self.sizes)
+
+
+def _answered(answers: pa.Table, name: str, kind: str) -> np.ndarray:
+    """One value per distinct word of a chunk, put together from the buckets' answers."""
+    rows = sorted((b, v) for b, v in zip(answers["bucket"].to_pylist(), answers[name].to_pylist()) if v is not None)
+    return np.frombuffer(b"".join(value for _, value in rows), dtype=kind)
+
+
+def _count(bits: int):
+    """A chunk's distinct words by bucket, with their classes and those of their neighbours in training texts."""
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = _Chunk(table)
+        words = chunk.words
+        classes = _answered(answers, "classes", "u1") if answers.num_rows else _first_classes(words)
+        word = chunk.tokens[chunk.inside].astype(np.int64) * (2 * STATES)
+        near, times = np.unique(np.concatenate([word + side for side in _neighbours(
+            classes[chunk.tokens].astype(np.int64), chunk.inside)]), return_counts=True)
+        kinds = np.bincount(near // (2 * STATES), minlength=len(words)).astype(np.uint8)
         first = np.concatenate(([0], np.cumsum(kinds, dtype=np.int64)))
         near, times = (near % (2 * STATES)).astype(np.uint8), np.minimum(times, 65535).astype("<u2")
         rows = []
-        for bucket, part in slices(distinct, bits):
+        for bucket, part in slices(words, bits):
             inside = slice(first[part.start], first[part.stop])
-            rows.append((bucket, table["chunk"][0].as_py(), distinct[part].tobytes(), counts[part].tobytes(),
+            rows.append((bucket, chunk.number, words[part].tobytes(), classes[part].tobytes(),
                          kinds[part].tobytes(), near[inside].tobytes(), times[inside].tobytes()))
         columns = list(zip(*rows))
         return pa.table([pa.array(c, pa.int32() if i < 2 else pa.binary()) for i, c in enumerate(columns)],
-                        names=["bucket", "chunk", "words", "counts", "kinds", "near", "times"])
+                        names=["bucket", "chunk", "words", "classes", "kinds", "near", "times"])
     return run
 
 
@@ -147,65 +121,70 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
-def _exchange(likelihood: np.ndarray):
-    """Total count and class of each word of a bucket, sent back to every chunk that has it."""
+def _exchange(likelihood: np.ndarray, number: int):
+    """Moves each word of a bucket to its best class, and sends classes and total counts to every chunk that has it.
+
+    One more row has the class neighbours after the moves, the tokens of moved words, all tokens and all words.
+    """
     def run(table: pa.Table) -> pa.Table:
-        distinct, place = np.unique(_joined(table["words"], "<u8"), return_inverse=True)
-        counts = np.bincount(place, _joined(table["counts"], "<u4"), len(distinct)).astype("<u8")
+        distinct, at, place = np.unique(_joined(table["words"], "<u8"), return_index=True, return_inverse=True)
+        classes = _joined(table["classes"], "u1")[at]
         owner = np.repeat(place, _joined(table["kinds"], "u1"))
         near, times = _joined(table["near"], "u1"), _joined(table["times"], "<u2")
         order = np.argsort(owner, kind="stable")
         owner, near, times = owner[order], near[order], times[order]
-        classes = np.empty(len(distinct), dtype=np.uint8)
+        counts = np.zeros(len(distinct), dtype="<u8")
+        model = np.zeros((STATES, 2 * STATES))
+        moved = 0
         for low in range(0, len(distinct), 20_000):
             high = min(low + 20_000, len(distinct))
             part = slice(*np.searchsorted(owner, [low, high]))
             seen = np.bincount((owner[part] - low) * (2 * STATES) + near[part], times[part],
                                (high - low) * 2 * STATES).reshape(-1, 2 * STATES)
-            classes[low:high] = (seen @ likelihood).argmax(axis=1)
-        classes[distinct == _END_WORD] = END
-        classes[counts == 0] = RARE
+            words, old, total = distinct[low:high], classes[low:high], seen[:, :STATES].sum(axis=1)
+            best = (seen @ likelihood).argmax(axis=1)
+            stays = words == _END_WORD
+            if number >= FREE_ROUNDS:
+                stays |= (words >> np.uint64(8)) % np.uint64(2) == number % 2
+            new = np.where(stays, old, best)
+            moved += total[new != old].sum()
+            model += (np.arange(STATES)[:, None] == new).astype(float) @ seen
+            classes[low:high], counts[low:high] = new, total
         borders = np.cumsum([len(words) // 8 for words in table["words"].to_pylist()])[:-1]
         bucket = table["bucket"][0].as_py()
         rows = [(chunk, bucket, a.tobytes(), b.tobytes(), None) for chunk, a, b in
                 zip(table["chunk"].to_pylist(), np.split(counts[place], borders), np.split(classes[place], borders))]
-        totals = np.zeros(STATES * STATES + 2)
-        totals[-2:] = counts.sum(), (counts > 0).sum()
-        return _answers([*rows, (-1 - bucket, bucket, None, None, totals.tolist())])
+        rows.append((-1, bucket, None, None, [*model.ravel().tolist(), moved, counts.sum(), (counts > 0).sum()]))
+        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.float64()))
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                        names=["chunk", "bucket", "counts", "classes", "model"])
     return run
 
 
-def _answers(rows: list[tuple]) -> pa.Table:
-    kinds = {"chunk": pa.int32(), "bucket": pa.int32(), "counts": pa.binary(), "classes": pa.binary(),
-             "model": pa.list_(pa.float64())}
-    columns = zip(*rows) if rows else [[]] * len(kinds)
-    return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds.values())], names=list(kinds))
+def _likelihood(model: np.ndarray) -> np.ndarray:
+    """For each neighbour class, first before then after, how much it speaks for each class."""
+    sides = model.reshape(STATES, 2, STATES) + 0.1
+    return np.log(sides / sides.sum(axis=2, keepdims=True)).reshape(STATES, -1)[:CLASSES].T
 
 
-def _looked_up(table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every token of a chunk its training count, its class and the class before it; and the tokens per text."""
-    tokens, sizes = _tokens(text_bytes(table["text"]))
-    place = np.unique(tokens, return_inverse=True)[1]
-    rows = sorted((b, c, k) for b, c, k in zip(*(answers[n].to_pylist() for n in ("bucket", "counts", "classes")))
-                  if c is not None)
-    counts = np.frombuffer(b"".join(row[1] for row in rows), dtype="<u8")[place]
-    classes = np.frombuffer(b"".join(row[2] for row in rows), dtype=np.uint8)[place].astype(np.int64)
+def _looked_up(chunk: _Chunk, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token of a chunk its training count, its class and the class before it."""
+    counts = _answered(answers, "counts", "<u8")[chunk.tokens]
+    classes = np.where(counts > 0, _answered(answers, "classes", "u1")[chunk.tokens], RARE).astype(np.int64)
     # A word seen once stands for the unseen ones, also as the word before.
     before = np.concatenate(([END], np.where(counts == 1, RARE, classes)[:-1]))
-    before = np.where(np.concatenate(([True], tokens[:-1] == _END_WORD)), END, before)
-    return counts, classes, before, sizes
+    before[np.cumsum(chunk.sizes)[:-1]] = END
+    return counts, classes, before
 
 
 def _transitions(table: pa.Table, answers: pa.Table) -> pa.Table:
     """Class bigrams of a chunk's training texts; the column of rare words counts words seen only once."""
-    if not table.num_rows:
-        return pa.table({"model": pa.array([m for m in answers["model"].to_pylist() if m], pa.list_(pa.float64()))})
-    counts, classes, before, sizes = _looked_up(table, answers)
-    train = np.repeat(table["train"].to_numpy(), sizes)
-    pairs = before[train] * STATES + classes[train]
-    once = before[train & (counts == 1)] * STATES + RARE
+    chunk = _Chunk(table)
+    counts, classes, before = _looked_up(chunk, answers)
+    pairs = before[chunk.inside] * STATES + classes[chunk.inside]
+    once = before[chunk.inside & (counts == 1)] * STATES + RARE
     found = np.bincount(np.concatenate((pairs, once)), minlength=STATES * STATES).astype(float)
-    return pa.table({"model": pa.array([[*found.tolist(), 0.0, 0.0]], pa.list_(pa.float64()))})
+    return pa.table({"model": pa.array([found.tolist()], pa.list_(pa.float64()))})
 
 
 def _log_probabilities(model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -221,34 +200,59 @@ def _log_probabilities(model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.log10(np.maximum(np.column_stack((known, unseen)), 1e-300)), np.maximum(per_class, 1)
 
 
-def _score(table: pa.Table, answers: pa.Table) -> pa.Table:
-    if not table.num_rows:
-        return pa.table({"doc_id": pa.array([], pa.int64()), "held_out": pa.array([], pa.bool_())} | {
-            name: pa.array([], pa.int64()) for name in ("n_tokens", "n_known", "train_tokens")} | {
-            name: pa.array([], pa.float64()) for name in ("base_score", "score")})
-    model = np.array(next(m for m in answers["model"].to_pylist() if m))
-    counts, classes, before, sizes = _looked_up(table, answers)
-    starts = np.cumsum(sizes) - sizes
-    total, vocabulary = model[-2:]
-    base = np.log10((counts + 1) / (total + vocabulary + 1))
-    after, per_class = _log_probabilities(model)
-    score = after[before, classes]
-    known = counts > 0
-    score[known] += np.log10(counts[known] / per_class[classes[known]])
-    return pa.table({"doc_id": table["doc_id"], "held_out": pa.array(~table["train"].to_numpy()), "n_tokens": sizes,
-                     "n_known": np.add.reduceat(known.astype(np.int64), starts),
-                     "train_tokens": np.full(len(sizes), int(total)),
-                     "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(score, starts)})
-
-
-def _neighbour_likelihood(tokens: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """For each neighbour state, first before then after, how much it speaks for each class."""
-    states = _known_states(tokens, known)
-    table = np.bincount(states[:-1] * STATES + states[1:], minlength=STATES**2).reshape(STATES, STATES) + 0.1
-    before = np.log(table / table.sum(axis=0))  # state before, given the class
-    after = np.log(table.T / table.sum(axis=1))  # state after, given the class
-    prior = np.log(table.sum(axis=0) / table.sum()) / 2
-    return np.vstack((before + prior, after + prior))[:, :CLASSES]
+def _score(model: np.ndarray):
+    """Scores of a chunk's texts; ``model`` has the class bigrams, all training tokens and all their words."""
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = _Chunk(table)
+        counts, classes, before = _looked_up(chunk, answers)
+        starts = np.cumsum(chunk.sizes) - chunk.sizes
+        total, vocabulary = model[-2:]
+        base = np.log10((counts + 1) / (total + vocabulary + 1))
+        after, per_class = _log_probabilities(model)
+        score = after[before, classes]
+        known = counts > 0
+        score[known] += np.log10(counts[known] / per_class[classes[known]])
+        doc_ids = pa.array(table["doc_ids"][0].as_py(), pa.int64())
+        return pa.table({"doc_id": doc_ids, "held_out": pa.array(~chunk.train),
+                         "n_tokens": chunk.sizes, "n_known": np.add.reduceat(known.astype(np.int64), starts),
+                         "train_tokens": np.full(len(starts), int(total)),
+                         "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(score, starts)})
+    return run
+
+
+def _summed(rows: DataFrame) -> np.ndarray:
+    """The sum of the arrays in column ``model``, which have a fixed size."""
+    cells = rows.select(F.posexplode("model").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value"))
+    return np.array([row.value for row in sorted(cells.collect())])
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` stored at ``path``; what was shuffled for it is dropped at once, as each round shuffles all tokens."""
+    spark = df.sparkSession
+    before = spark.conf.get(_DROP_SHUFFLED)
+    spark.conf.set(_DROP_SHUFFLED, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLED, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def find_classes(encoded: DataFrame, bits: int, folder: str) -> tuple[DataFrame, np.ndarray]:
+    """Counts and classes of each chunk's words, by bucket; and the number of training tokens and of their words."""
+    model = _summed(encoded)
+    chunks = encoded.select("chunk", "train", "sizes", "words", "tokens").groupBy("chunk")
+    answers = encoded.sparkSession.createDataFrame([], _ANSWER)
+    for number in range(ROUNDS):
+        counted = chunks.cogroup(answers.select("chunk", "bucket", "classes").groupBy("chunk"))
+        found = _written(counted.applyInArrow(_count(bits), _COUNTED).groupBy("bucket").applyInArrow(
+            _exchange(_likelihood(model), number), _ANSWER), f"{folder}/{number}")
+        answers = found.where("chunk >= 0")
+        *model, moved, total, words = _summed(found.where("chunk < 0"))
+        model = np.array(model)
+        if number >= FREE_ROUNDS and moved <= SETTLED * total:
+            break
+    return answers, np.array([total, words])
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -259,27 +263,14 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                        F.coalesce(train, F.lit(False)).alias("train"))
-    choice = F.xxhash64(F.lit("classes"), "doc_id", "text")
-    short = rows.where(F.col("train") & (F.octet_length("text") <= SAMPLE_TEXT_BYTES)).withColumn("choice", choice)
-    # Only the hashes are sorted; the texts up to the last chosen hash follow.
-    last = short.select("choice").orderBy("choice").limit(SAMPLE_TEXTS).agg(F.max("choice")).first()[0]
-    chosen = short.where(F.col("choice") <= F.lit(last)).select("text").limit(SAMPLE_TEXTS)
-    sample, _ = _tokens(sorted(row.text.encode() for row in chosen.collect()) or [b""])
-    known = exchange_clusters(sample)
-    likelihood = _neighbour_likelihood(sample, known)
-
-    chunked, chunks, bits = in_chunks(rows)
-    texts = chunked.groupBy("chunk")
-    answers = (texts.applyInArrow(_count(bits, known), "bucket int, chunk int, words binary, counts binary, "
-                                                       "kinds binary, near binary, times binary")
-               .groupBy("bucket").applyInArrow(_exchange(likelihood), _ANSWER))
-    cells = (texts.cogroup(answers.groupBy("chunk")).applyInArrow(_transitions, "model array<double>")
-             .select(F.posexplode("model").alias("at", "value")).groupBy("at").agg(F.sum("value").alias("value")))
-    model = cells.agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("cells"))
-    empty = F.lit(None).cast("binary")
-    every_chunk = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
-    to_all = model.select(every_chunk.alias("chunk"), F.lit(-1).alias("bucket"), empty.alias("counts"),
-                          empty.alias("classes"), F.col("cells.value").alias("model"))
-    return texts.cogroup(answers.where("chunk >= 0").unionByName(to_all).groupBy("chunk")).applyInArrow(
-        _score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-                "score double")
+    folder = run_folder(docs.sparkSession, "classes")
+    chunked, _, bits = in_chunks(rows)
+    encoded = _written(chunked.groupBy("chunk").applyInArrow(_encode, _ENCODED), f"{folder}/texts")
+    result = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+              "score double")
+    if encoded.isEmpty():
+        return docs.sparkSession.createDataFrame([], result)
+    answers, sizes = find_classes(encoded, bits, folder)
+    texts = encoded.drop("model").groupBy("chunk").cogroup(answers.drop("model").groupBy("chunk"))
+    model = np.concatenate((_summed(texts.applyInArrow(_transitions, "model array<double>")), sizes))
+    return texts.applyInArrow(_score(model), result)
