@@ -4,7 +4,8 @@ The pages of a host are merged into one tree: its nodes are elements, named by t
 to them, and each node remembers how often each presentation (the tags inside it) and each content (its text) occurred.
 A node whose presentation and content hardly vary over the host's pages has low entropy: it belongs to the site's
 template, not to the article, and its branch is cut from every page. The entropy is normalised, from 0 (the same on
-every page) to 1 (different on every page), and is judged only for nodes that occur on ``LEAST_PAGES`` pages.
+every page) to 1 (different on every page), and is judged only for nodes that occur on ``LEAST_PAGES`` pages. Pages of a
+host with the same text count once: copies of one page say nothing about the template.
 
 What a page says of itself comes first: scripts, styles, menus, headers, footers, sidebars, notices, adverts, forms
 and reader comments are known by their elements, classes and roles, and where a page marks its article, only text
@@ -125,7 +126,7 @@ def _digest(text: str) -> int:
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page, node and aspect (0 presentation, 1 content)."""
+    """One row per page, node and aspect (0 presentation, 1 content), with a hash of the page's text."""
     for batch in batches:
         rows = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -134,12 +135,13 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shown, said = nodes.setdefault(path, ([], []))
                 shown.append(tags)
                 said.append(text)
+            whole = _digest("\n".join(f"{path}\n{text}" for path, (_, said) in nodes.items() for text in said))
             for path, aspects in nodes.items():
-                rows.extend((host, path, i, _digest("\n".join(aspect))) for i, aspect in enumerate(aspects))
-        columns = zip(*rows) if rows else [[]] * 4
-        types = (pa.string(), pa.string(), pa.int32(), pa.int64())
+                rows.extend((host, whole, path, i, _digest("\n".join(aspect))) for i, aspect in enumerate(aspects))
+        columns = zip(*rows) if rows else [[]] * 5
+        types = (pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                         names=["host", "path", "aspect", "value"])
+                                         names=["host", "page", "path", "aspect", "value"])
 
 
 def _host() -> Column:
@@ -149,7 +151,7 @@ def _host() -> Column:
 def template_nodes(pages: DataFrame) -> DataFrame:
     """Per host the paths of nodes that hardly vary over its pages: host, paths."""
     nodes = pages.select(_host().alias("host"), F.col("html").cast("string")).mapInArrow(
-        _nodes, "host string, path string, aspect int, value long")
+        _nodes, "host string, page long, path string, aspect int, value long").distinct()
     n = F.col("n")
     importance = 1 - F.sum(n * F.log(n)) / (F.sum(n) * F.log(F.sum(n)))
     aspects = (nodes.groupBy("host", "path", "aspect", "value").agg(F.count("*").cast("double").alias("n"))

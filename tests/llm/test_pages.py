@@ -35,3 +35,16 @@ def test_template_text_goes_and_pages_keep_something(spark):
     assert got[200] == "Made with care\nStory s of s"
     assert (got[201], got[202], got[None]) == ("no host", "", "")
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def extracted(spark, pages):
+    rows = [(i, f"http://one.example/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+            .orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_do_not_make_articles_template(spark):
+    story = "<article><p>Story {0} begins</p><ul><li>Point {0}</li></ul></article>"
+    copies = ["<article><p>This page is gone</p></article>"] * 300
+    got = extracted(spark, [story.format(i) for i in range(5)] + copies)
+    assert got == [f"Story {i} begins\nPoint {i}" for i in range(5)] + ["This page is gone"] * 300
