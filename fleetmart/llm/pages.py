@@ -3,13 +3,14 @@
 The pages of a host are merged into one tree: its nodes are elements, named by the path of tags and classes that leads
 to them, and each node remembers how often each presentation (the tags inside it) and each content (its text) occurred.
 A node whose presentation and content hardly vary over the host's pages has low entropy: it belongs to the site's
-template, not to the article, and its branch is cut from every page. The entropy is normalised, from 0 (the same on
-every page) to 1 (different on every page), and is judged only for nodes that occur on ``LEAST_PAGES`` pages. Pages of a
+template, not to the article, and its text is cut from every page. The entropy is normalised, from 0 (the same on
+every page) to 1 (different on every page), and smoothed, so that a few pages need to agree more than many. Pages of a
 host with the same text count once: copies of one page say nothing about the template.
 
-What a page says of itself comes first: scripts, styles, menus, headers, footers, sidebars, notices, adverts, forms
-and reader comments are known by their elements, classes and roles, and where a page marks its article, only text
-inside it counts. A page that would lose all its text to the style tree keeps it.
+All text of a page is in the tree. Of the text that varies, what a page says of itself removes menus, headers, footers,
+sidebars, notices, adverts, forms and reader comments, known by their elements, roles and whole class names, and where
+a page marks its article, only text inside it counts. Class names are not trusted where they would leave hardly any of
+that text. A page that would lose all its text to the style tree keeps it.
 
 Statistics are sums over small rows, so a host with a third of all pages is no special case. NULL pages give an empty
 text; pages without a host are merged as if they had one of their own name.
@@ -21,6 +22,7 @@ import html
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,8 +30,11 @@ from pyspark.sql import functions as F
 
 from fleetmart.operators.joins import broadcast_if_small
 
-LEAST_PAGES = 20
 LEAST_IMPORTANCE = 0.1
+# Each node counts as seen on so many further pages, with an entropy of one half.
+PRIOR_PAGES = 0.5
+# Class names are not trusted when they leave less than this share of the text.
+LEAST_SHARE = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -45,24 +50,40 @@ _LISTS = frozenset("ul ol dl table select".split())
 # An element of these ends the one before it.
 _NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
-# Words in classes, ids and roles that mark parts around the article.
+# Classes, ids and roles that mark parts around the article, also with a word before or after them as in site-footer;
+# has-sidebar or no-sidebar say something about the part beside them.
 _OUTSIDE_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
+    r"(?:(?!(?:has|no|with|without|hide|show)[-_])[a-z0-9]+[-_]+)*"
+    r"(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|"
     r"disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|"
-    r"replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+    r"replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[-_]*[0-9]++|[-_]+(?:area|bar|box|container|inner|links?|list|section|wrap|wrapper))*",
+    re.I)
+# How sure it is that an element is not part of the article.
+_NAMED, _CERTAIN = 1, 2
 
 
 class _Element:
-    __slots__ = ("tag", "path", "outside", "article")
+    __slots__ = ("tag", "path", "outside", "article", "dropped")
 
-    def __init__(self, tag: str, path: str, outside: bool, article: bool):
-        self.tag, self.path, self.outside, self.article = tag, path, outside, article
+    def __init__(self, tag: str, path: str, outside: int, article: bool, dropped: bool):
+        self.tag, self.path, self.outside, self.article, self.dropped = tag, path, outside, article, dropped
 
 
-def text_blocks(page: str) -> list[tuple[str, str, str]]:
-    """Blocks of text that may belong to the article, in page order: path of the element, tags inside, text."""
-    stack = [_Element("", "", False, False)]
-    blocks: list[tuple[_Element, str, str]] = []
+class Block(NamedTuple):
+    """A block of text with the path of its element, the tags inside, and what the page says of its place."""
+
+    path: str
+    tags: str
+    text: str
+    outside: int
+    article: bool
+
+
+def all_blocks(page: str) -> list[Block]:
+    """All blocks of text of a page, in page order."""
+    stack = [_Element("", "", 0, False, False)]
+    blocks: list[Block] = []
     parts: list[str] = []
     inner: list[str] = []
     at = 0
@@ -71,12 +92,12 @@ def text_blocks(page: str) -> list[tuple[str, str, str]]:
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
             holder = next(e for e in reversed(stack) if e.tag not in _INLINE)
-            blocks.append((holder, " ".join(inner), text))
+            blocks.append(Block(holder.path, " ".join(inner), text, holder.outside, holder.article))
         parts.clear()
         inner.clear()
 
     for token in _TOKEN.finditer(page):
-        if token.start() > at and not stack[-1].outside:
+        if token.start() > at and not stack[-1].dropped:
             parts.append(page[at:token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
@@ -107,18 +128,47 @@ def text_blocks(page: str) -> list[tuple[str, str, str]]:
                     break
         above = stack[-1]
         marks = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(token["attributes"])}
-        named = " ".join(marks.get(name, "") for name in ("class", "id", "role"))
+        names = " ".join(marks.get(name, "") for name in ("class", "id", "role")).split()
         article = above.article or tag in ("article", "main") or marks.get("role") == "main"
-        outside = (above.outside or tag in _OUTSIDE or "hidden" in marks or (tag == "header" and not above.article)
-                   or (tag not in ("html", "body", "article", "main") and bool(_OUTSIDE_WORDS.search(named))))
+        outside = above.outside
+        if tag in _OUTSIDE or "hidden" in marks or (tag == "header" and not above.article):
+            outside = _CERTAIN
+        elif tag not in ("html", "body", "article", "main") and any(map(_OUTSIDE_WORDS.fullmatch, names)):
+            outside = max(outside, _NAMED)
+        # Marked words within a line are no block of their own.
+        dropped = above.dropped or tag == "head" or (tag in _INLINE and outside > above.outside)
         style = marks.get("class", "").split()
         path = above.path if tag in _INLINE else f"{above.path}>{tag}{'.' + style[0] if style else ''}"
-        stack.append(_Element(tag, path, outside, article))
-    if at < len(page) and not stack[-1].outside:
+        stack.append(_Element(tag, path, outside, article, dropped))
+    if at < len(page) and not stack[-1].dropped:
         parts.append(page[at:])
     close_block()
-    marked = any(element.article for element, _, _ in blocks)
-    return [(element.path, tags, text) for element, tags, text in blocks if element.article or not marked]
+    return blocks
+
+
+def _article(blocks: list[Block], trusted: int = _NAMED) -> list[Block]:
+    """The blocks that the page's own marks leave, when marks below ``trusted`` do not count."""
+    inside = [block for block in blocks if block.outside < trusted]
+    marked = any(block.article for block in inside)
+    return [block for block in inside if block.article or not marked]
+
+
+def text_blocks(page: str) -> list[tuple[str, str, str]]:
+    """Blocks of text that the page itself says belong to the article: path of the element, tags inside, text."""
+    return [block[:3] for block in _article(all_blocks(page))]
+
+
+def main_text(page: str, template: set[str]) -> str:
+    """Text of the article of a page whose host has the ``template`` nodes."""
+    blocks = all_blocks(page)
+    varied = [block for block in blocks if block.path not in template]
+    for left in (varied, blocks):
+        sure, wide = _article(left), _article(left, _CERTAIN)
+        if sum(len(b.text) for b in sure) < LEAST_SHARE * sum(len(b.text) for b in wide):
+            sure = wide
+        if sure:
+            return "\n".join(block.text for block in sure)
+    return ""
 
 
 def _digest(text: str) -> int:
@@ -131,7 +181,7 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             nodes: dict[str, tuple[list[str], list[str]]] = {}
-            for path, tags, text in text_blocks(page or ""):
+            for path, tags, text, _, _ in all_blocks(page or ""):
                 shown, said = nodes.setdefault(path, ([], []))
                 shown.append(tags)
                 said.append(text)
@@ -153,22 +203,19 @@ def template_nodes(pages: DataFrame) -> DataFrame:
     nodes = pages.select(_host().alias("host"), F.col("html").cast("string")).mapInArrow(
         _nodes, "host string, page long, path string, aspect int, value long").distinct()
     n = F.col("n")
-    importance = 1 - F.sum(n * F.log(n)) / (F.sum(n) * F.log(F.sum(n)))
+    pages_seen = F.sum(n)
+    entropy = F.when(pages_seen > 1, 1 - F.sum(n * F.log(n)) / (pages_seen * F.log(pages_seen))).otherwise(0.5)
+    importance = (pages_seen * entropy + PRIOR_PAGES / 2) / (pages_seen + PRIOR_PAGES)
     aspects = (nodes.groupBy("host", "path", "aspect", "value").agg(F.count("*").cast("double").alias("n"))
-               .groupBy("host", "path", "aspect").agg(F.sum(n).alias("pages"), importance.alias("importance"))
-               .where(F.col("pages") >= LEAST_PAGES))
+               .groupBy("host", "path", "aspect").agg(importance.alias("importance")))
     return (aspects.groupBy("host", "path").agg(F.max("importance").alias("importance"))
             .where(F.col("importance") < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list("path").alias("paths")))
 
 
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for page, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            blocks = text_blocks(page or "")
-            template = set(paths or ())
-            texts.append("\n".join([text for path, _, text in blocks if path not in template]
-                                   or [text for _, _, text in blocks]))
+        texts = [main_text(page or "", set(paths or ()))
+                 for page, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                          names=["page_id", "url", "text"])
 

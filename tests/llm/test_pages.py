@@ -48,3 +48,11 @@ def test_copies_of_a_page_do_not_make_articles_template(spark):
     copies = ["<article><p>This page is gone</p></article>"] * 300
     got = extracted(spark, [story.format(i) for i in range(5)] + copies)
     assert got == [f"Story {i} begins\nPoint {i}" for i in range(5)] + ["This page is gone"] * 300
+
+
+def test_small_hosts_and_misleading_class_names(spark):
+    page = ("<div class='{1}'><p>Story {0} is told here at some length, and it is not like the others</p></div>"
+            "<div class='end'>Made with care</div><div class='date'>{0} May</div>")
+    for name in ("content no-sidebar", "has-sidebar", "notice"):
+        got = extracted(spark, [page.format(i, name) for i in range(4)])
+        assert all(text.startswith(f"Story {i} is") and "care" not in text for i, text in enumerate(got)), got
