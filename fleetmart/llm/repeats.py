@@ -147,7 +147,8 @@ def _earliest(table: pa.Table) -> pa.Table:
     hashes = np.concatenate(parts)
     docs = np.concatenate([np.frombuffer(p, dtype=np.int64) for p in table["docs"].to_pylist()])
     order = np.lexsort((docs, hashes))
-    first = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
+    first = np.ones(len(hashes), dtype=bool)
+    first[1:] = hashes[order][1:] != hashes[order][:-1]
     smallest = docs[order][np.flatnonzero(first)][np.cumsum(first) - 1]
     earlier = np.zeros(len(hashes), dtype=bool)
     earlier[order] = smallest < docs[order]

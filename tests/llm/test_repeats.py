@@ -50,3 +50,10 @@ def test_layout_and_other_columns_stay(documents):
     got = {r.rest.doc_id: (r.rest.n_words, r.kept_text) for r in remove_repeated_passages(docs, True).collect()}
     assert got == {1: ("x", "a\n b"), 2: ("y", text), 3: (None, "new")}
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_tables_without_a_repeat(documents):
+    for rows in ([(1, "a short text"), (2, "another one")], [(1, ""), (2, None)]):
+        got = [(r.rest.doc_id, r.n_words, r.n_removed, r.kept_text)
+               for r in remove_repeated_passages(documents(rows)).collect()]
+        assert sorted(got) == plain(rows)
