@@ -105,7 +105,7 @@ def _count(bits: int):
             classes[chunk.tokens].astype(np.int64), chunk.inside)]), return_counts=True)
         kinds = np.bincount(near // (2 * STATES), minlength=len(words)).astype(np.uint8)
         first = np.concatenate(([0], np.cumsum(kinds, dtype=np.int64)))
-        near, times = (near % (2 * STATES)).astype(np.uint8), np.minimum(times, 65535).astype("<u2")
+        near, times = (near % (2 * STATES)).astype(np.uint8), times.astype("<u4")
         rows = []
         for bucket, part in slices(words, bits):
             inside = slice(first[part.start], first[part.stop])
@@ -130,7 +130,7 @@ def _exchange(likelihood: np.ndarray, number: int):
         distinct, at, place = np.unique(_joined(table["words"], "<u8"), return_index=True, return_inverse=True)
         classes = _joined(table["classes"], "u1")[at]
         owner = np.repeat(place, _joined(table["kinds"], "u1"))
-        near, times = _joined(table["near"], "u1"), _joined(table["times"], "<u2")
+        near, times = _joined(table["near"], "u1"), _joined(table["times"], "<u4")
         order = np.argsort(owner, kind="stable")
         owner, near, times = owner[order], near[order], times[order]
         counts = np.zeros(len(distinct), dtype="<u8")
