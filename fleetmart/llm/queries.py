@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each takes a Spark session and the folder of the corpus tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``embeddings`` (vec_id, embedding) and ``pages``
-(page_id, url, html), one Parquet table each. Jobs that tokenize read the tokenizer files from the folder named by
+The tables are ``documents`` (doc_id, text, lang, source), ``embeddings`` (vec_id, embedding), ``pages``
+(page_id, url, html) and ``benchmark`` (item_id, text), one Parquet table each. Jobs that tokenize read the tokenizer files from the folder named by
 the environment variable TOKENIZER_DIR.
 """
 
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from fleetmart.llm import language
 from fleetmart.llm.class_lm import score_texts
 from fleetmart.llm.exact_dedup import duplicate_groups
+from fleetmart.llm.host_rules import MEASURES, apply_host_rules
 from fleetmart.llm.nearest import nearest_vectors
 from fleetmart.llm.packing import pack_documents
 from fleetmart.llm.pages import extract_main_text
 from fleetmart.llm.pieces import encode_pieces
+from fleetmart.llm.ranked_search import search_texts
 from fleetmart.llm.repeats import remove_repeated_passages
 from fleetmart.llm.simhash import near_duplicate_groups
 from fleetmart.llm.token_totals import TokenTotals, count_tokens, signed_changes
@@ -100,3 +102,14 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
     totals = TokenTotals(spark, run_folder(spark, "token-totals"))
     totals.commit("documents", signed_changes(counted))
     return totals.read()
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their words."""
+    return search_texts(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document, and whether it and its source are good enough to keep."""
+    return apply_host_rules(_table(spark, root, "documents")).select(
+        "doc_id", *MEASURES, "base_failed", "kept", F.col("host_kept").alias("source_kept"))
