@@ -3,9 +3,10 @@
 Every job reads the bronze Parquet tables (``<root>/<name>.parquet``), builds
 what it needs in a fresh warehouse folder under the session's shared folder
 (``spark.checkpoint.dir``), and returns its result as a DataFrame. Jobs that
-publish a table or file write it there as part of the run; with the session
+publish a table or file write it there as part of the run. With the session
 setting ``fleetmart.home`` they keep it in that folder instead, where the next
-run replaces it or carries on from it.
+run replaces it or carries on from it, and dashboards, audits and analyses
+read the warehouse as its last refresh left it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetmart.plans import analytics, audits, dashboards, graphs, incremental, learning, operations, silver
 from fleetmart.plans.refresh import SILVER_TABLES, WarehouseBuild
 from fleetmart.plans.refresh import refresh_warehouse as _refresh
-from fleetmart.session import job_folder
+from fleetmart.session import HOME_SETTING, job_folder
 from fleetmart.sources import csv_ingest
 from fleetmart.sources.bronze import COLUMNS, Bronze
 from fleetmart.sources.export import csv_lines, csv_records, write_csv, write_lines
@@ -27,70 +28,83 @@ from fleetmart.sources.warehouse import Warehouse
 from fleetmart.streaming import jobs as streaming
 
 
+def _warehouse(spark: SparkSession, root: str) -> Warehouse:
+    return Warehouse(spark, job_folder(spark, "warehouse", root))
+
+
 def _build(spark: SparkSession, root: str) -> WarehouseBuild:
-    return WarehouseBuild(spark, root)
+    """What a job reads: the refreshed warehouse in ``fleetmart.home``, or tables built for this run."""
+    return WarehouseBuild(spark, root, standing=_warehouse(spark, root) if spark.conf.get(HOME_SETTING, None) else None)
+
+
+def _replaced(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Builds a warehouse table and what it reads from bronze, and makes them the current ones."""
+    warehouse = _warehouse(spark, root)
+    table = getattr(WarehouseBuild(spark, root, warehouse), name)()
+    warehouse.publish()
+    return table
 
 
 # ---------------------------------------------------------------- warehouse models
 
 def dim_instaladores(spark: SparkSession, root: str) -> DataFrame:
     """Installer dimension, written to silver."""
-    return _build(spark, root).dim_instaladores()
+    return _replaced(spark, root, "dim_instaladores")
 
 
 def dim_instaladores_nome_cidade(spark: SparkSession, root: str) -> DataFrame:
     """Installer dimension keyed by name and city together, written to silver."""
-    return _build(spark, root).dim_instaladores_nome_cidade()
+    return _replaced(spark, root, "dim_instaladores_nome_cidade")
 
 
 def dim_associados(spark: SparkSession, root: str) -> DataFrame:
     """Member dimension, written to silver."""
-    return _build(spark, root).dim_associados()
+    return _replaced(spark, root, "dim_associados")
 
 
 def dim_veiculos(spark: SparkSession, root: str) -> DataFrame:
     """Vehicle dimension (one row per raw taxpayer text), written to silver."""
-    return _build(spark, root).dim_veiculos()
+    return _replaced(spark, root, "dim_veiculos")
 
 
 def dim_veiculos_por_placa(spark: SparkSession, root: str) -> DataFrame:
     """Vehicle dimension with one row per cleaned plate, written to silver."""
-    return _build(spark, root).dim_veiculos_por_placa()
+    return _replaced(spark, root, "dim_veiculos_por_placa")
 
 
 def dim_dispositivos(spark: SparkSession, root: str) -> DataFrame:
     """Device dimension, written to silver."""
-    return _build(spark, root).dim_dispositivos()
+    return _replaced(spark, root, "dim_dispositivos")
 
 
 def fct_instalacoes(spark: SparkSession, root: str) -> DataFrame:
     """Installation fact, built after the dimensions it reads, written to silver."""
-    return _build(spark, root).fct_instalacoes()
+    return _replaced(spark, root, "fct_instalacoes")
 
 
 def fct_instalacoes_placa_limpa(spark: SparkSession, root: str) -> DataFrame:
     """Installation fact deduplicated and joined on the cleaned plate, written beside the original."""
-    return _build(spark, root).fct_instalacoes_placa_limpa()
+    return _replaced(spark, root, "fct_instalacoes_placa_limpa")
 
 
 def agg_perfil_carteira(spark: SparkSession, root: str) -> DataFrame:
     """Portfolio gold table."""
-    return _build(spark, root).agg_perfil_carteira()
+    return _replaced(spark, root, "agg_perfil_carteira")
 
 
 def agg_status_operacao(spark: SparkSession, root: str) -> DataFrame:
     """Operations-status gold table."""
-    return _build(spark, root).agg_status_operacao()
+    return _replaced(spark, root, "agg_status_operacao")
 
 
 def agg_ranking_parceiros(spark: SparkSession, root: str) -> DataFrame:
     """Partner scorecard gold table."""
-    return _build(spark, root).agg_ranking_parceiros()
+    return _replaced(spark, root, "agg_ranking_parceiros")
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the warehouse; one row per table with its row count."""
-    return _refresh(spark, root, Warehouse(spark, job_folder(spark, "warehouse", root)))
+    return _refresh(spark, root, _warehouse(spark, root))
 
 
 # ---------------------------------------------------------------- dashboards

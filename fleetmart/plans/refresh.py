@@ -4,6 +4,7 @@ Order: the four dimensions, then the fact (which reads the vehicle and
 installer dimensions just written), then the three aggregates (which read the
 silver tables just written). Writing each layer and reading it back cuts the
 lineage between layers, so a lost executor recomputes at most one layer.
+Readers see the new tables once all of them are complete.
 """
 
 from __future__ import annotations
@@ -42,13 +43,16 @@ class WarehouseBuild:
     """
 
     def __init__(self, spark: SparkSession, bronze_root: str, warehouse: Warehouse | None = None,
-                 at: datetime | None = None, parallelism: int = 4, reuse_stored: bool = False):
-        """``reuse_stored`` reads tables already present in ``warehouse`` (a finished refresh)
-        instead of rebuilding them."""
+                 at: datetime | None = None, parallelism: int = 4, standing: Warehouse | None = None,
+                 bronze: Bronze | None = None):
+        """``standing`` is a refreshed warehouse: its tables are read as they are when this object is made,
+        and only what it does not have is built, in ``warehouse``."""
         self.spark = spark
-        self.reuse_stored = reuse_stored
-        self.bronze = Bronze(spark, bronze_root)
+        self.bronze = bronze or Bronze(spark, bronze_root)
         self.warehouse = warehouse or Warehouse.for_run(spark)
+        refreshed = {*SILVER_TABLES, *GOLD_TABLES}
+        self._standing = {name: folder for (_, name), folder in standing.current().items()
+                          if name in refreshed} if standing else {}
         self.at = at
         self.parallelism = parallelism
         self._built: dict[str, DataFrame] = {}
@@ -58,13 +62,11 @@ class WarehouseBuild:
         with self._lock:
             if name in self._built:
                 return self._built[name]
-        if self.reuse_stored:
-            stored = self.warehouse.read_if_present(layer, name)
-            if stored is not None:
-                with self._lock:
-                    return self._built.setdefault(name, stored)
+        if name in self._standing:
+            with self._lock:
+                return self._built.setdefault(name, self.spark.read.parquet(self._standing[name]))
         self.ensure([d for d in DEPENDENCIES.get(name, [])])
-        table = self.warehouse.replace(make(), layer, name)
+        table = self.warehouse.write(make(), layer, name)
         with self._lock:
             self._built.setdefault(name, table)
             return self._built[name]
@@ -77,13 +79,15 @@ class WarehouseBuild:
             n = stack.pop()
             if n not in needed:
                 needed.add(n)
-                stack.extend(DEPENDENCIES.get(n, []))
+                if n not in self._standing:
+                    stack.extend(DEPENDENCIES.get(n, []))
         while True:
             with self._lock:
                 missing = [n for n in needed if n not in self._built]
             if not missing:
                 return
-            ready = [n for n in missing if all(d in self._built for d in DEPENDENCIES.get(n, []))]
+            ready = [n for n in missing
+                     if n in self._standing or all(d in self._built for d in DEPENDENCIES.get(n, []))]
             if len(ready) == 1:
                 getattr(self, ready[0])()
                 continue
@@ -143,11 +147,12 @@ def refresh_warehouse(spark: SparkSession, bronze_root: str, warehouse: Warehous
                       at: datetime | None = None) -> DataFrame:
     """Rebuild the eight tables in order and return one row per table with its row count.
 
-    Every table is overwritten, never appended, so a rerun after a stop or a
+    Every table is replaced, never appended, so a rerun after a stop or a
     failure writes the same rows again (only ``processed_at`` moves).
     """
     build = WarehouseBuild(spark, bronze_root, warehouse, at)
     build.ensure(SILVER_TABLES)
     build.ensure(GOLD_TABLES)
+    warehouse.publish()
     counts = [(name, getattr(build, name)().count()) for name in SILVER_TABLES + GOLD_TABLES]
     return spark.createDataFrame(counts, "tabela string, linhas bigint")

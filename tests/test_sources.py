@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetmart.operators.metrics import order_report
@@ -51,7 +55,77 @@ def test_dashboards_over_a_refreshed_warehouse(spark, sf_tiny):
     assert len(counts) == 8 and all(v > 0 for v in counts.values())
     again = {r["tabela"]: r["linhas"] for r in refresh_warehouse(spark, sf_tiny, wh).collect()}
     assert again == counts
-    reused = WarehouseBuild(spark, sf_tiny, wh, reuse_stored=True)
+    reused = WarehouseBuild(spark, sf_tiny, standing=wh)
     ranking = reused.agg_ranking_parceiros()
     assert ranking.count() == counts["agg_ranking_parceiros"]
     assert dashboards.partner_efficiency(ranking).count() == counts["agg_ranking_parceiros"]
+
+
+def test_readers_see_whole_versions_only(spark, monkeypatch):
+    folder = run_folder(spark, "warehouse-test")
+
+    def seen() -> set[tuple]:
+        """What another session reads."""
+        reader = Warehouse(spark, folder)
+        return {(name, row["v"]) for name in ("a", "b") for row in reader.read("gold", name).collect()}
+
+    def version(v: int):
+        return spark.range(3).select(F.lit(v).alias("v"))
+
+    first = Warehouse(spark, folder)
+    first.write(version(1), "gold", "a")
+    assert first.read_if_present("gold", "b") is None
+    first.write(version(1), "gold", "b")
+    first.publish()
+    assert seen() == {("a", 1), ("b", 1)}
+    open_table = first.read("gold", "a")
+
+    stopped = Warehouse(spark, folder)
+    stopped.write(version(2), "gold", "a")
+    with pytest.raises(Exception):  # stops half-way through the second table
+        stopped.write(version(2).select(F.raise_error(F.lit("stop")).alias("v")), "gold", "b")
+    assert seen() == {("a", 1), ("b", 1)}
+
+    again = Warehouse(spark, folder)
+    for name in ("a", "b"):
+        again.write(version(2), "gold", name)
+        assert seen() == {("a", 1), ("b", 1)}
+    again.publish()
+    assert seen() == {("a", 2), ("b", 2)}
+    assert open_table.distinct().collect() == [(1,)]  # a reader that began before goes on undisturbed
+
+
+def test_dashboard_jobs_read_the_standing_warehouse(spark, sf_tiny, monkeypatch):
+    from fleetmart import jobs
+
+    built = []
+    write = Warehouse.write
+    monkeypatch.setattr(Warehouse, "write", lambda self, df, layer, name: built.append(name) or write(self, df, layer, name))
+    spark.conf.set("fleetmart.home", run_folder(spark, "home-test"))
+    try:
+        jobs.refresh_warehouse(spark, sf_tiny)
+        assert len(built) == 8
+        built.clear()
+        assert jobs.partner_efficiency(spark, sf_tiny).count() > 0
+        assert jobs.fact_key_integrity(spark, sf_tiny).count() > 0
+        assert built == []
+        jobs.dim_instaladores(spark, sf_tiny)
+        assert built == ["dim_instaladores"]
+    finally:
+        spark.conf.unset("fleetmart.home")
+
+
+def test_a_plain_local_session_runs_jobs(sf_tiny, tmp_path):
+    """A new process whose session has no checkpoint folder."""
+    script = ("import sys\n"
+              "from fleetmart import jobs\n"
+              "from fleetmart.session import local_session\n"
+              "spark = local_session(cores=2)\n"
+              "assert spark.conf.get('spark.checkpoint.dir', None) is None\n"
+              "assert jobs.dim_instaladores(spark, sys.argv[1]).count() > 0\n"
+              "assert jobs.device_plate_components(spark, sys.argv[1]).count() > 0\n")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {name: value for name, value in os.environ.items() if not name.startswith("PYSPARK_GATEWAY")}
+    env["SPARK_CONF_DIR"] = str(tmp_path)  # without the machine's own settings
+    found = subprocess.run([sys.executable, "-c", script, sf_tiny], cwd=repo, env=env, capture_output=True, text=True)
+    assert found.returncode == 0, found.stderr[-2000:]
