@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.plans import analytics, audits, dashboards, graphs, incremental, learning, operations, silver
+from fleetmart.plans.daily import daily_load
 from fleetmart.plans.refresh import SILVER_TABLES, WarehouseBuild
 from fleetmart.plans.refresh import refresh_warehouse as _refresh
 from fleetmart.session import HOME_SETTING, job_folder
@@ -107,6 +108,11 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return _refresh(spark, root, _warehouse(spark, root))
 
 
+def daily_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered CSV files loaded into the standing warehouse; what that changed in every table."""
+    return daily_load(spark, root, Bronze(spark, root).arquivos_csv(), Warehouse(spark, job_folder(spark, "daily", root)))
+
+
 # ---------------------------------------------------------------- dashboards
 
 def partner_efficiency(spark: SparkSession, root: str) -> DataFrame:
