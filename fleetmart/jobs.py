@@ -17,7 +17,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.plans import analytics, audits, dashboards, graphs, incremental, learning, operations, silver
+from fleetmart.plans import (
+    analytics,
+    audits,
+    capacity,
+    dashboards,
+    graphs,
+    history,
+    incremental,
+    learning,
+    operations,
+    silver,
+)
 from fleetmart.plans.daily import daily_load
 from fleetmart.plans.refresh import SILVER_TABLES, WarehouseBuild
 from fleetmart.plans.refresh import refresh_warehouse as _refresh
@@ -108,6 +119,12 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return _refresh(spark, root, _warehouse(spark, root))
 
 
+def dim_associados_historico(spark: SparkSession, root: str) -> DataFrame:
+    """Member dimension with every earlier version of a member's data, written to silver."""
+    return _warehouse(spark, root).replace(history.dim_associados_historico(Bronze(spark, root).associados()), "silver",
+                                           "dim_associados_historico")
+
+
 def daily_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Delivered CSV files loaded into the standing warehouse; what that changed in every table."""
     return daily_load(spark, root, Bronze(spark, root).arquivos_csv(), Warehouse(spark, job_folder(spark, "daily", root)))
@@ -135,6 +152,12 @@ def cost_audit(spark: SparkSession, root: str) -> DataFrame:
     return dashboards.cost_audit(_build(spark, root).agg_ranking_parceiros())
 
 
+def operations_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The operations table as it was at the end of every month."""
+    bronze = Bronze(spark, root)
+    return history.operations_status_by_month(bronze.associados(), bronze.base_frota(), _build(spark, root).dim_instaladores())
+
+
 def top_installers_by_state(spark: SparkSession, root: str) -> DataFrame:
     """The three installers with most installations per state, ties kept."""
     return dashboards.top_installers_by_state(_build(spark, root).agg_ranking_parceiros())
@@ -501,6 +524,11 @@ def incremental_fct_instalacoes(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- operational follow-ups
 
+def installer_capacity_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected installations per installer and week, for planning stock shipments."""
+    return capacity.installer_capacity_forecast(_build(spark, root).fct_instalacoes_placa_limpa())
+
+
 def installer_sla_breaches(spark: SparkSession, root: str) -> DataFrame:
     """Installs within and beyond 15 days of delivery, and overdue waiting trackers."""
     return operations.installer_sla_breaches(_build(spark, root).fct_instalacoes())

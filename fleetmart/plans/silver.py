@@ -111,8 +111,8 @@ def dim_instaladores_nome_cidade(instaladores: DataFrame, at: datetime | None =
 
 # ---------------------------------------------------------------- members
 
-def member_columns(latest: DataFrame, processed_at: Column) -> DataFrame:
-    """The member dimension's columns from one raw row per cleaned taxpayer number (``_cpf``)."""
+def member_columns(latest: DataFrame, processed_at: Column, *more: str) -> DataFrame:
+    """The member dimension's columns from raw rows with a cleaned taxpayer number (``_cpf``), and ``more`` of theirs."""
     return latest.select(
         hex_md5("_cpf").alias("id_associado"),
         person_name("associado").alias("nome_associado"),
@@ -123,6 +123,7 @@ def member_columns(latest: DataFrame, processed_at: Column) -> DataFrame:
         up("estado").alias("UF"),
         title("cidade").alias("cidade"),
         processed_at.alias("processed_at"),
+        *more,
     )
 
 
