@@ -11,6 +11,7 @@ read the warehouse as its last refresh left it.
 
 from __future__ import annotations
 
+import secrets
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -26,7 +27,10 @@ from fleetmart.plans import (
     history,
     incremental,
     learning,
+    matching,
     operations,
+    payouts,
+    sharing,
     silver,
 )
 from fleetmart.plans.daily import daily_load
@@ -524,6 +528,49 @@ def incremental_fct_instalacoes(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- operational follow-ups
 
+def unexplained_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """Installations paid at none of the installer's registered prices."""
+    bronze = Bronze(spark, root)
+    return payouts.unexplained_payouts(bronze.base_frota(), bronze.instaladores(),
+                                       _build(spark, root).dim_veiculos_por_placa())
+
+
+def payout_at_valid_price(spark: SparkSession, root: str) -> DataFrame:
+    """Installations at the price that was registered when they were done."""
+    build = _build(spark, root)
+    build.ensure(["fct_instalacoes_placa_limpa"])
+    return payouts.payout_at_valid_price(build.fct_instalacoes_placa_limpa(), Bronze(spark, root).instaladores(),
+                                         build.dim_instaladores(), build.dim_veiculos_por_placa())
+
+
+def repair_logistics_plates(spark: SparkSession, root: str) -> DataFrame:
+    """Mistyped plates of the logistics log with the contracted plate they probably mean."""
+    bronze = Bronze(spark, root)
+    return matching.repair_logistics_plates(bronze.associados(), bronze.base_frota())
+
+
+def suggest_installers(spark: SparkSession, root: str) -> DataFrame:
+    """The cheapest capable installer nearby for each live contract without a tracker."""
+    bronze = Bronze(spark, root)
+    return matching.suggest_installers(bronze.associados(), bronze.base_frota(), bronze.instaladores())
+
+
+def fictitious_data_copy(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Copies of the contract and logistics tables with fictitious personal values; returns what replaces what.
+
+    The same ``secret`` gives the same values again. Without one, a new one is drawn, and nobody can repeat the copies.
+    The table of originals is kept in another folder than the copies.
+    """
+    secret = secret or secrets.token_hex(16)
+    bronze = Bronze(spark, root)
+    tables = {name: bronze.read(name) for name in sharing.PERSONAL}
+    folder = job_folder(spark, "fictitious", root)
+    for name, rows in tables.items():
+        sharing.fictitious_copy(rows, name, secret).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    originals = Warehouse(spark, job_folder(spark, "fictitious-originals", root))
+    return originals.replace(sharing.replaced_values(tables, secret), "bronze", "originais")
+
+
 def installer_capacity_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Expected installations per installer and week, for planning stock shipments."""
     return capacity.installer_capacity_forecast(_build(spark, root).fct_instalacoes_placa_limpa())

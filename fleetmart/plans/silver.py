@@ -63,7 +63,8 @@ def run_time(at: datetime | None = None) -> Column:
 
 # ---------------------------------------------------------------- installers
 
-def _installer_rows(instaladores: DataFrame) -> DataFrame:
+def installer_rows(instaladores: DataFrame) -> DataFrame:
+    """The raw register row that stands for each cleaned name (``_nome``) and city (``_cidade``)."""
     raw = instaladores.columns
     keyed = (instaladores.where(F.col("instalador").isNotNull())
              .withColumn("_nome", up("instalador"))
@@ -94,7 +95,7 @@ def dim_instaladores(instaladores: DataFrame, at: datetime | None = None) -> Dat
     The key hashes the cleaned name only, so a name registered in two cities
     repeats its key (and multiplies rows of whatever joins on it).
     """
-    rows = _installer_rows(instaladores)
+    rows = installer_rows(instaladores)
     return _installer_columns(rows, hex_md5(F.col("_nome")), at)
 
 
@@ -104,7 +105,7 @@ def dim_instaladores_nome_cidade(instaladores: DataFrame, at: datetime | None =
     The key is the MD5 of a JSON object holding both parts, which keeps
     different pairs apart even when a part contains a separator or is NULL.
     """
-    rows = _installer_rows(instaladores)
+    rows = installer_rows(instaladores)
     key = hex_md5(F.to_json(F.struct(F.col("_nome").alias("n"), F.col("_cidade").alias("c"))))
     return _installer_columns(rows, key, at)
 
