@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.text import col
 
-ROUNDS = 4
+ROUNDS = 3
 
 
 def _round(state: Column, number: Column, secret: Column) -> Column:
     """Moves one half of the characters by amounts that the other half decides; a negative number undoes the round."""
     half = F.floor(F.size(state) / 2).cast("int")
-    first = number % 2 == 0  # which half is moved
-    fixed = F.when(first, F.slice(state, half + 1, F.size(state) - half)).otherwise(F.slice(state, F.lit(1), half))
-    digest = F.sha2(F.concat_ws("/", secret, F.abs(number).cast("string"), fixed["value"].cast("string")), 256)
-    sign = F.signum(number).cast("int")
+    left, right = F.slice(state, F.lit(1), half), F.slice(state, half + 1, F.size(state) - half)
+    first = number % 2 == 0
+    fixed = F.when(first, right).otherwise(left)["value"].cast("string")
+    digest = F.sha2(F.concat_ws("/", secret, F.abs(number).cast("string"), fixed), 256)
+    sign = F.signum(number).cast("long")
     # An array of one, so that the digest is worked out once and not for every character.
-    return F.get(F.transform(F.array(digest), lambda drawn: F.transform(state, lambda character, i: F.struct(
-        F.when((i < half) == first, F.pmod(
-            character.value + sign * F.pmod(F.xxhash64(drawn, i), character.kinds).cast("int"),
-            character.kinds)).otherwise(character.value).alias("value"), character.kinds.alias("kinds")))), F.lit(0))
+    moved = F.get(F.transform(F.array(digest), lambda drawn: F.transform(
+        F.when(first, left).otherwise(right), lambda character, i: F.struct(
+            F.pmod(character.value + sign * F.shiftrightunsigned(F.xxhash64(drawn, i), 2), character.kinds).alias("value"),
+            character.kinds.alias("kinds")))), F.lit(0))
+    return F.when(first, F.concat(moved, right)).otherwise(F.concat(left, moved))
 
 
 def _moved_on(state: Column) -> Column:
@@ -46,8 +48,8 @@ def disguise(value: str | Column, secret: str, counted: str = "0-9A-Za-z") -> Co
     value = col(value)
     characters = F.regexp_extract_all(value, F.lit(f"[{counted}]"), F.lit(0))
     state = F.transform(characters, lambda character: F.when(character.between("0", "9"), F.struct(
-        (F.ascii(character) - 48).alias("value"), F.lit(10).alias("kinds"))).otherwise(F.struct(
-            (F.ascii(F.lower(character)) - 97).alias("value"), F.lit(26).alias("kinds"))))
+        (F.ascii(character) - 48).cast("long").alias("value"), F.lit(10).cast("long").alias("kinds"))).otherwise(F.struct(
+            (F.ascii(F.lower(character)) - 97).cast("long").alias("value"), F.lit(26).cast("long").alias("kinds"))))
     steps = [*range(1, ROUNDS + 1), 0, *range(-ROUNDS, 0)]
     moved = F.aggregate(F.array(*map(F.lit, steps)), state, lambda current, number: F.when(
         number == 0, _moved_on(current)).otherwise(_round(current, number, F.lit(secret))))

@@ -564,11 +564,13 @@ def fictitious_data_copy(spark: SparkSession, root: str, secret: str | None = No
     secret = secret or secrets.token_hex(16)
     bronze = Bronze(spark, root)
     tables = {name: bronze.read(name) for name in sharing.PERSONAL}
-    folder = job_folder(spark, "fictitious", root)
-    for name, rows in tables.items():
-        sharing.fictitious_copy(rows, name, secret).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     originals = Warehouse(spark, job_folder(spark, "fictitious-originals", root))
-    return originals.replace(sharing.replaced_values(tables, secret), "bronze", "originais")
+    values = originals.replace(sharing.replaced_values(tables, secret), "bronze", "originais")
+    copies = Warehouse(spark, job_folder(spark, "fictitious", root))
+    for name, rows in tables.items():
+        copies.write(sharing.fictitious_copy(rows, name, values), "bronze", name)
+    copies.publish()
+    return values
 
 
 def installer_capacity_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -25,20 +25,27 @@ def _replaced(value: Column, field: str, counted: str, secret: str) -> Column:
     return changed
 
 
-def fictitious_copy(rows: DataFrame, table: str, secret: str) -> DataFrame:
-    """``rows`` of a raw table with its personal columns replaced under ``secret``, all others unchanged."""
-    fields = PERSONAL[table]
-    return rows.select([_replaced(F.col(name), name, fields[name], secret).alias(name) if name in fields else F.col(name)
-                        for name in rows.columns])
-
-
 def replaced_values(tables: dict[str, DataFrame], secret: str) -> DataFrame:
-    """Every personal value and what stands for it in the copies: campo, original, ficticio. Keep it to yourself."""
+    """Every personal value and what stands for it in copies made with ``secret``: campo, original, ficticio."""
     found = [rows.select(F.explode(F.array(*[F.struct(F.lit(field).alias("campo"), F.col(field).alias("original"))
                                              for field in PERSONAL[table]])).alias("_value")).select("_value.*")
              for table, rows in tables.items()]
     values = reduce(DataFrame.unionByName, found).where("original IS NOT NULL").distinct()
+    # Much work for few bytes: dealt out by number, as adaptive execution would put small partitions together.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = values.repartition(tasks, "campo", "original")
     fields = {field: counted for table in tables for field, counted in PERSONAL[table].items()}
     replaced = reduce(lambda other, field: F.when(F.col("campo") == field, _replaced(
         F.col("original"), field, fields[field], secret)).otherwise(other), fields, F.col("original"))
     return values.select("campo", "original", replaced.alias("ficticio"))
+
+def fictitious_copy(rows: DataFrame, table: str, values: DataFrame) -> DataFrame:
+    """``rows`` of a raw table with its personal columns as ``values`` (from ``replaced_values``) say, others unchanged.
+
+    Looking a value up is much cheaper than replacing it again in every row that holds it.
+    """
+    columns = rows.columns
+    for field in PERSONAL[table]:
+        known = values.where(F.col("campo") == field).select(F.col("original").alias("_old"), F.col("ficticio").alias("_new"))
+        rows = rows.join(known, F.col(field) == F.col("_old"), "left").withColumn(field, F.col("_new")).drop("_old", "_new")
+    return rows.select(columns)

@@ -31,8 +31,9 @@ def test_form_case_and_other_characters_stay(spark):
 
 def test_copies_join_like_the_originals(spark, sf_tiny):
     tables = {name: Bronze(spark, sf_tiny).read(name) for name in PERSONAL}
+    replaced = replaced_values(tables, "key").cache()
     values = defaultdict(dict)
-    for row in replaced_values(tables, "key").collect():
+    for row in replaced.collect():
         assert row["original"] not in values[row["campo"]]
         values[row["campo"]][row["original"]] = row["ficticio"]
     assert set(values) == set(PERSONAL["associados"]) and values["placa"]["ESTOQUE"] == "ESTOQUE"
@@ -44,4 +45,4 @@ def test_copies_join_like_the_originals(spark, sf_tiny):
     for name, rows in tables.items():
         wanted = sorted(str([values[c].get(v, v) if c in PERSONAL[name] else v for c, v in row.asDict().items()])
                         for row in rows.collect())
-        assert wanted == sorted(str(list(row)) for row in fictitious_copy(rows, name, "key").collect())
+        assert wanted == sorted(str(list(row)) for row in fictitious_copy(rows, name, replaced).collect())
