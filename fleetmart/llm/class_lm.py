@@ -5,7 +5,8 @@ after the other's class, times that of the word within its class. Classes are fo
 training texts. Words start in classes dealt by their hash. In each round the classes before and after every word are
 counted in all texts and summed by word, every word moves to the class where its neighbours are most likely, and the
 table of class neighbours is counted anew. Words that move at once can get in each other's way, so after the first
-rounds only every other word may move. It ends when the words that move have few of the tokens.
+rounds only every other word may move. It ends when the words that move have few of the tokens, or when the classes no
+longer tell more about their neighbours than before.
 
 A word that training texts do not have stands for all unseen words together. Its probability after each class is that
 of words seen only once (Good-Turing), so the probabilities of all words and the unseen one add up to one.
@@ -18,9 +19,11 @@ NULL counts as empty; such a text has one token, the end of the text. Repeated r
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.llm.chunks import in_chunks, slices
@@ -28,15 +31,14 @@ from fleetmart.llm.words import text_bytes, word_hashes
 from fleetmart.session import run_folder
 
 CLASSES = 32
-ROUNDS = 12
 FREE_ROUNDS = 3  # rounds in which all words may move
 SETTLED = 0.03  # share of tokens whose words still move when the classes count as found
+LEAST_GAIN = 1e-4  # share by which the information in class neighbours has to rise, for each half of the words
 # Weight, in tokens, of the overall class frequencies in the transitions from one class.
 PRIOR_TOKENS = 20.0
 END, RARE = CLASSES, CLASSES + 1  # the class of the end of a text; that of words without a known class
 STATES = CLASSES + 2
 _END_WORD = np.uint64(1)
-_DROP_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ENCODED = ("chunk int, doc_ids array<bigint>, train binary, sizes binary, words binary, tokens binary, "
             "model array<double>")
 _COUNTED = "bucket int, chunk int, words binary, classes binary, kinds binary, near binary, times binary"
@@ -122,8 +124,9 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
 
 
 def _exchange(likelihood: np.ndarray, number: int):
-    """Moves each word of a bucket to its best class, and sends classes and total counts to every chunk that has it.
+    """Moves each word of a bucket to its best class, and sends the classes to every chunk that has it.
 
+    Total counts never change, so only the first round sends them.
     One more row has the class neighbours after the moves, the tokens of moved words, all tokens and all words.
     """
     def run(table: pa.Table) -> pa.Table:
@@ -152,7 +155,7 @@ def _exchange(likelihood: np.ndarray, number: int):
             classes[low:high], counts[low:high] = new, total
         borders = np.cumsum([len(words) // 8 for words in table["words"].to_pylist()])[:-1]
         bucket = table["bucket"][0].as_py()
-        rows = [(chunk, bucket, a.tobytes(), b.tobytes(), None) for chunk, a, b in
+        rows = [(chunk, bucket, None if number else a.tobytes(), b.tobytes(), None) for chunk, a, b in
                 zip(table["chunk"].to_pylist(), np.split(counts[place], borders), np.split(classes[place], borders))]
         rows.append((-1, bucket, None, None, [*model.ravel().tolist(), moved, counts.sum(), (counts > 0).sum()]))
         kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.float64()))
@@ -226,16 +229,32 @@ def _summed(rows: DataFrame) -> np.ndarray:
     return np.array([row.value for row in sorted(cells.collect())])
 
 
+def _round_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that drops what was shuffled for a table once it is written.
+
+    Each round shuffles all tokens. The setting is kept from other queries of the caller's session.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return session
+
+
 def _written(df: DataFrame, path: str) -> DataFrame:
-    """``df`` stored at ``path``; what was shuffled for it is dropped at once, as each round shuffles all tokens."""
-    spark = df.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLED)
-    spark.conf.set(_DROP_SHUFFLED, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set(_DROP_SHUFFLED, before)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def information(model: np.ndarray) -> float:
+    """How much the classes tell about the classes next to them, per neighbour, in nats."""
+    seen = model.reshape(STATES, 2, STATES)
+    total = max(seen.sum(), 1)
+    chance = seen.sum(axis=2, keepdims=True) * seen.sum(axis=0, keepdims=True) / np.maximum(
+        seen.sum(axis=(0, 2), keepdims=True), 1)
+    known = seen > 0
+    return float((seen[known] * np.log(seen[known] / chance[known])).sum() / total)
 
 
 def find_classes(encoded: DataFrame, bits: int, folder: str) -> tuple[DataFrame, np.ndarray]:
@@ -243,16 +262,21 @@ def find_classes(encoded: DataFrame, bits: int, folder: str) -> tuple[DataFrame,
     model = _summed(encoded)
     chunks = encoded.select("chunk", "train", "sizes", "words", "tokens").groupBy("chunk")
     answers = encoded.sparkSession.createDataFrame([], _ANSWER)
-    for number in range(ROUNDS):
+    gained: list[float] = []
+    for number in count():
         counted = chunks.cogroup(answers.select("chunk", "bucket", "classes").groupBy("chunk"))
         found = _written(counted.applyInArrow(_count(bits), _COUNTED).groupBy("bucket").applyInArrow(
             _exchange(_likelihood(model), number), _ANSWER), f"{folder}/{number}")
-        answers = found.where("chunk >= 0")
+        answers = found.where("chunk >= 0").select("chunk", "bucket", "counts", "classes")
+        if number == 0:
+            totals = answers.withColumn("classes", F.lit(None).cast("binary"))
         *model, moved, total, words = _summed(found.where("chunk < 0"))
         model = np.array(model)
-        if number >= FREE_ROUNDS and moved <= SETTLED * total:
+        gained.append(information(model))
+        if number >= FREE_ROUNDS and (moved <= SETTLED * total or number >= FREE_ROUNDS + 2
+                                      and gained[-1] <= gained[-3] * (1 + 2 * LEAST_GAIN)):
             break
-    return answers, np.array([total, words])
+    return totals.unionByName(answers.withColumn("counts", F.lit(None).cast("binary"))), np.array([total, words])
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -263,14 +287,19 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                        F.coalesce(train, F.lit(False)).alias("train"))
-    folder = run_folder(docs.sparkSession, "classes")
+    spark = docs.sparkSession
+    folder = run_folder(spark, "classes")
     chunked, _, bits = in_chunks(rows)
-    encoded = _written(chunked.groupBy("chunk").applyInArrow(_encode, _ENCODED), f"{folder}/texts")
+    _written(chunked.groupBy("chunk").applyInArrow(_encode, _ENCODED), f"{folder}/texts")
+    encoded = _round_session(spark).read.schema(_ENCODED).parquet(f"{folder}/texts")
     result = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
               "score double")
     if encoded.isEmpty():
-        return docs.sparkSession.createDataFrame([], result)
-    answers, sizes = find_classes(encoded, bits, folder)
-    texts = encoded.drop("model").groupBy("chunk").cogroup(answers.drop("model").groupBy("chunk"))
+        return spark.createDataFrame([], result)
+    found, sizes = find_classes(encoded, bits, folder)
+    answers = _written(found, f"{folder}/classes").schema
+    encoded, answers = (spark.read.schema(kind).parquet(f"{folder}/{name}")
+                        for kind, name in ((_ENCODED, "texts"), (answers, "classes")))
+    texts = encoded.drop("model").groupBy("chunk").cogroup(answers.groupBy("chunk"))
     model = np.concatenate((_summed(texts.applyInArrow(_transitions, "model array<double>")), sizes))
     return texts.applyInArrow(_score(model), result)
