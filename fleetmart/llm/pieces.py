@@ -5,8 +5,10 @@ the text, the weights of all paths that lead there; backward sampling then walks
 each piece in proportion to the paths through it. That draws a segmentation with exactly its share of the total
 weight. The draws depend only on the row's key, the seed and the place in the text, so they can be repeated anywhere.
 
-Pieces never reach across the border before a space or around a line feed, so the lattice falls apart into one small lattice per word. Each
-distinct word of a batch is filtered once, and filtering and sampling run over all words of a batch together.
+Pieces never reach across the border before a space or around a line feed, so the lattice falls apart into one small
+lattice per word. Each distinct word of a batch is filtered once, and filtering and sampling run over all words of a batch together. A text
+longer than a batch is worked off in slices of whole words, and a very long word, such as a line of a language without
+spaces, character by character; neither changes what is drawn from a word.
 
 Characters outside the vocabulary, and the character that pieces use for a space, are written as bytes, so decoding
 gives back the exact text. NULL stays NULL; an empty text has the same pieces as the library gives it.
@@ -15,6 +17,7 @@ gives back the exact text. NULL stays NULL; an empty text has the same pieces as
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,12 +32,18 @@ from fleetmart.llm.words import mix, powers
 SPACE = "▁"
 SHARPNESS = 1.0
 BATCH_CHARS = 1 << 20
+LONG_WORD = 2_000  # characters from which a word is worked off on its own
 _ONE = 1 << 40
 _FACTOR = 0xD6E8FEB86659FD95
 _WORD = re.compile(r"\n| *[^ \n]+| +(?=\n|\Z)")
 _known: dict[tuple[str, float], PieceLattice] = {}
 
 
+def _draws(seeds: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Random numbers below ``_ONE`` for words of which ``left`` characters are still to be written."""
+    return (mix(seeds + left.astype(np.uint64)) >> np.uint64(24)).astype(np.int64)
+
+
 class PieceLattice:
     """The vocabulary of a model file, ready to find all pieces that end at a place."""
 
@@ -109,17 +118,11 @@ class PieceLattice:
         order = np.argsort(place * 64 + length if self._longest < 64 else place, kind="stable")
         return place[order], length[order], ids[order], weight[order]
 
-    def _filter(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each edge of all words' lattices, by end: end and cumulative probability in one number, id, length."""
-        sizes = np.array([len(word) for word in words], dtype=np.int64)
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4")
-        spaces, marks = codes == ord(" "), codes == ord(SPACE)
-        codes = np.where(spaces, np.uint32(ord(SPACE)), np.where(marks, np.uint32(ord(" ")), codes))
-        word = np.repeat(np.arange(len(words)), sizes)
-        depth = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        place, length, ids, weight = self._edges(codes, depth)
-        node = np.arange(len(codes)) + word + 1  # one more node before each word
-        sums = np.zeros(len(codes) + len(words))
+    def _shares(self, place: np.ndarray, length: np.ndarray, weight: np.ndarray, sizes: np.ndarray,
+                depth: np.ndarray) -> np.ndarray:
+        """The share of each edge in the weight of all paths to its end, for all words at once."""
+        node = np.arange(len(depth)) + np.repeat(np.arange(len(sizes)), sizes) + 1  # one more node before each word
+        sums = np.zeros(len(depth) + len(sizes))
         sums[np.cumsum(sizes + 1) - sizes - 1] = 1.0
         share = np.empty(len(place))
         by_depth = np.argsort(depth[place], kind="stable")
@@ -134,6 +137,32 @@ class PieceLattice:
             share[edges] = paths / np.repeat(total, np.diff(np.append(first, len(edges))))
             for end in ends[total < 1e-200].tolist():
                 sums[max(node[end] - depth[end] - 1, node[end] - self._longest):node[end] + 1] *= 1e200
+        return share
+
+    def _long_shares(self, place: np.ndarray, length: np.ndarray, weight: np.ndarray, sizes: np.ndarray,
+                     depth: np.ndarray) -> np.ndarray:
+        """``_shares`` of a single long word, from its start to its end."""
+        sums, shares = [1.0], []
+        borders = np.searchsorted(place, np.arange(sizes[0] + 1)).tolist()
+        lengths, weights = length.tolist(), weight.tolist()
+        for low, high in zip(borders, borders[1:]):
+            paths = [weights[edge] * sums[-lengths[edge]] for edge in range(low, high)]
+            total = sum(paths)
+            shares.extend([path / total for path in paths])
+            sums.append(total)
+            if total < 1e-200:
+                sums[-self._longest - 1:] = [value * 1e200 for value in sums[-self._longest - 1:]]
+        return np.array(shares)
+
+    def _filter(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each edge of all words' lattices, by end: end, cumulative probability up to ``_ONE``, id and length."""
+        sizes = np.array([len(word) for word in words], dtype=np.int64)
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4")
+        spaces, marks = codes == ord(" "), codes == ord(SPACE)
+        codes = np.where(spaces, np.uint32(ord(SPACE)), np.where(marks, np.uint32(ord(" ")), codes))
+        depth = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        place, length, ids, weight = self._edges(codes, depth)
+        share = (self._long_shares if sizes.max() > LONG_WORD else self._shares)(place, length, weight, sizes, depth)
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         rank = np.arange(len(place)) - np.repeat(first, np.diff(np.append(first, len(place))))
         for i in range(1, rank.max() + 1):
@@ -141,39 +170,59 @@ class PieceLattice:
             share[later] += share[later - 1]
         marks = (share * _ONE).astype(np.int64)
         marks[np.append(first[1:], len(place)) - 1] = _ONE
-        return place * _ONE + np.minimum(marks, _ONE), ids, length
+        return place, np.minimum(marks, _ONE), ids, length
 
-    def sample(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after another, and the number of ids of each text. ``keys``: a 64-bit seed per text."""
-        if not texts:
-            return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
+    def _sample_words(self, words: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of all words in order, and the number of the word that each belongs to."""
         numbers: dict[str, int] = {}
-        words, counts = [], []
-        for text in texts:
-            found = _WORD.findall(" " + text)
-            counts.append(len(found))
-            words.extend([numbers.setdefault(word, len(numbers)) for word in found])
+        word = np.array([numbers.setdefault(word, len(numbers)) for word in words], dtype=np.int64)
         sizes = np.array([len(word) for word in numbers], dtype=np.int64)
         bases = np.cumsum(sizes) - sizes
-        ends, pieces, lengths = self._filter(list(numbers))
-
-        word = np.array(words, dtype=np.int64)
-        counts = np.array(counts)
-        place = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
-        seeds = mix(np.repeat(keys, counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        place, marks, pieces, lengths = self._filter(list(numbers))
+        ends = place * _ONE + marks
         left = sizes[word]
         active = np.arange(len(word))
         steps = []
         while len(active):
-            draw = (mix(seeds[active] + left[active].astype(np.uint64)) >> np.uint64(24)).astype(np.int64)
+            draw = _draws(seeds[active], left[active])
             edge = np.searchsorted(ends, (bases[word[active]] + left[active] - 1) * _ONE + draw, side="right")
             steps.append((active, pieces[edge]))
             left[active] -= lengths[edge]
             active = active[left[active] > 0]
         owner = np.concatenate([step[0] for step in steps][::-1])
-        ids = np.concatenate([step[1] for step in steps][::-1])
         order = np.argsort(owner, kind="stable")
-        owner, ids = owner[order], ids[order]
+        return owner[order], np.concatenate([step[1] for step in steps][::-1])[order]
+
+    def _sample_long(self, word: str, seed: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        """``_sample_words`` for one long word."""
+        place, marks, pieces, lengths = self._filter([word])
+        borders = np.searchsorted(place, np.arange(len(word) + 1)).tolist()
+        draws = _draws(seed, np.arange(len(word) + 1)).tolist()
+        marks, lengths = marks.tolist(), lengths.tolist()
+        left, edges = len(word), []
+        while left:
+            edges.append(bisect_right(marks, draws[left], borders[left - 1], borders[left]))
+            left -= lengths[edges[-1]]
+        return np.zeros(len(edges), dtype=np.int64), pieces[edges[::-1]]
+
+    def sample(self, texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and the number of ids of each text. ``keys``: a 64-bit seed per text."""
+        if not texts:
+            return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
+        found = [_WORD.findall(" " + text) for text in texts]
+        counts = np.array([len(words) for words in found])
+        words = [word for part in found for word in part]
+        place = np.arange(len(words)) - np.repeat(np.cumsum(counts) - counts, counts)
+        seeds = mix(np.repeat(keys, counts) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        sizes = np.array([len(word) for word in words], dtype=np.int64)
+        # Slices of whole words; each long word is one of its own.
+        long = sizes > LONG_WORD
+        slices = np.cumsum(sizes) // BATCH_CHARS + np.cumsum(long) + np.cumsum(np.append(False, long[:-1]))
+        borders = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(words)]
+        parts = [(self._sample_long(words[low], seeds[low]) if long[low] else
+                  self._sample_words(words[low:high], seeds[low:high])) for low, high in zip(borders, borders[1:])]
+        owner = np.concatenate([owners + low for low, (owners, _) in zip(borders, parts)])
+        ids = np.concatenate([part[1] for part in parts])
         if (ids < 0).any():
             written = {code: [self._byte[b] for b in chr(-code).encode()] for code in np.unique(ids[ids < 0]).tolist()}
             parts = np.ones(len(ids), dtype=np.int64)

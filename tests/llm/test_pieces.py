@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from fleetmart.llm import pieces
 from fleetmart.llm.pieces import PieceLattice, decode_pieces, encode_pieces
 
 TEXTS = ["", " ", "Hello  world", "▁ lower ▁▁", "tab\tnew\nline ", "日本 \U0001F600́é", "\x00a",
@@ -54,3 +55,25 @@ def test_segmentations_are_drawn_by_their_weight(model):
     assert set(drawn) <= set(weights) and len(weights) > 4
     for pieces, weight in weights.items():
         assert drawn[pieces] / n == pytest.approx(weight / sum(weights.values()), abs=0.015)
+
+
+def test_texts_of_any_length(model):
+    lattice = PieceLattice.load(model)
+    lines = np.random.default_rng(4).integers(0x4E00, 0x9000, 1_000_000, dtype="<u4").tobytes().decode("utf-32-le")
+    texts = [" ".join(map(str, range(10_000_000, 11_150_000))), lines]
+    assert len(texts[0]) > 10_000_000
+    keys = np.array([5, 6], dtype=np.uint64)
+    ids, counts = lattice.sample(texts, keys)
+    assert lattice.decode_all(ids, counts) == [text.encode() for text in texts]
+    again, _ = lattice.sample(texts[1:], keys[1:])
+    assert (ids[counts[0]:] == again).all()
+
+
+def test_slices_do_not_change_what_is_drawn(model, monkeypatch):
+    lattice = PieceLattice.load(model)
+    text, keys = "some words, " * 40 + "without" * 30 + " end\n" * 9, np.array([3], dtype=np.uint64)
+    whole = lattice.sample([text], keys)[0].tolist()
+    monkeypatch.setattr(pieces, "BATCH_CHARS", 50)
+    assert lattice.sample([text], keys)[0].tolist() == whole
+    monkeypatch.setattr(pieces, "LONG_WORD", 5)
+    assert lattice.sample([text], keys)[0].tolist() == whole
