@@ -56,3 +56,17 @@ def test_small_hosts_and_misleading_class_names(spark):
     for name in ("content no-sidebar", "has-sidebar", "notice"):
         got = extracted(spark, [page.format(i, name) for i in range(4)])
         assert all(text.startswith(f"Story {i} is") and "care" not in text for i, text in enumerate(got)), got
+
+
+def test_unmarked_menus_and_footers_go_with_their_branch(spark):
+    """No element or class name tells anything here."""
+    page = ("<div><div><p>Start</p><ul><li><a>News</a><li><a>Sport</a></ul></div><div class='b'><h2>Summary</h2><p>Story {0} in "
+            "short</p><h2>Details</h2><p>Story {0} at length</p></div><div class='c'><p>Made with care</p><p>Call us</p></div></div>")
+    got = extracted(spark, [page.format(i) for i in range(40)])
+    assert got == [f"Summary\nStory {i} in short\nDetails\nStory {i} at length" for i in range(40)]
+
+
+def test_marked_articles_stay_whole(spark):
+    page = ("<article><div class='k'><h2>Summary</h2></div><p>Story {0}</p><ul><li>Read on</li></ul></article><div class='f'>"
+            "Made with care</div>")
+    assert extracted(spark, [page.format(i) for i in range(40)]) == [f"Summary\nStory {i}\nRead on" for i in range(40)]
