@@ -19,18 +19,22 @@ NULL counts as empty; such a text has one token, the end of the text. Repeated r
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmart.llm.chunks import in_chunks, slices
+from fleetmart.llm import chunks
+from fleetmart.llm.chunks import slices
 from fleetmart.llm.words import text_bytes, word_hashes
 from fleetmart.session import run_folder
 
 CLASSES = 32
+CHUNKS_PER_PARTITION = 1024
 FREE_ROUNDS = 3  # rounds in which all words may move
 SETTLED = 0.03  # share of tokens whose words still move when the classes count as found
 LEAST_GAIN = 1e-4  # share by which the information in class neighbours has to rise, for each half of the words
@@ -77,6 +81,35 @@ def _encode(table: pa.Table) -> pa.Table:
                      "tokens": [place.astype("<u4").tobytes()], "model": [model.astype(float).tolist()]})
 
 
+def _encode_partition(chunk_bytes: int):
+    """Cuts a partition into chunks as its rows come, so that no text has to move; numbers tell the chunks apart."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        size = number = 0
+
+        def encoded() -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(waiting)
+            if number >= CHUNKS_PER_PARTITION:
+                raise ValueError("a partition holds too much text; repartition the documents")
+            chunk = table["part"][0].as_py() * CHUNKS_PER_PARTITION + number
+            table = table.append_column("chunk", pa.array([chunk] * len(table), pa.int32()))
+            yield from _encode(table).combine_chunks().to_batches()
+
+        for batch in batches:
+            start = 0
+            for row, length in enumerate(pc.binary_length(batch.column("text")).to_pylist(), 1):
+                size += length
+                if size >= chunk_bytes:
+                    waiting.append(batch.slice(start, row - start))
+                    yield from encoded()
+                    waiting, start, size, number = [], row, 0, number + 1
+            if start < batch.num_rows:
+                waiting.append(batch.slice(start))
+        if waiting:
+            yield from encoded()
+    return run
+
+
 class _Chunk:
     """The tokens of an encoded chunk."""
 
@@ -260,11 +293,11 @@ def information(model: np.ndarray) -> float:
 def find_classes(encoded: DataFrame, bits: int, folder: str) -> tuple[DataFrame, np.ndarray]:
     """Counts and classes of each chunk's words, by bucket; and the number of training tokens and of their words."""
     model = _summed(encoded)
-    chunks = encoded.select("chunk", "train", "sizes", "words", "tokens").groupBy("chunk")
+    texts = encoded.select("chunk", "train", "sizes", "words", "tokens").groupBy("chunk")
     answers = encoded.sparkSession.createDataFrame([], _ANSWER)
     gained: list[float] = []
     for number in count():
-        counted = chunks.cogroup(answers.select("chunk", "bucket", "classes").groupBy("chunk"))
+        counted = texts.cogroup(answers.select("chunk", "bucket", "classes").groupBy("chunk"))
         found = _written(counted.applyInArrow(_count(bits), _COUNTED).groupBy("bucket").applyInArrow(
             _exchange(_likelihood(model), number), _ANSWER), f"{folder}/{number}")
         answers = found.where("chunk >= 0").select("chunk", "bucket", "counts", "classes")
@@ -289,8 +322,9 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
                        F.coalesce(train, F.lit(False)).alias("train"))
     spark = docs.sparkSession
     folder = run_folder(spark, "classes")
-    chunked, _, bits = in_chunks(rows)
-    _written(chunked.groupBy("chunk").applyInArrow(_encode, _ENCODED), f"{folder}/texts")
+    _, _, bits = chunks.in_chunks(rows)
+    _written(rows.withColumn("part", F.spark_partition_id()).mapInArrow(_encode_partition(chunks.CHUNK_BYTES), _ENCODED),
+             f"{folder}/texts")
     encoded = _round_session(spark).read.schema(_ENCODED).parquet(f"{folder}/texts")
     result = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
               "score double")
