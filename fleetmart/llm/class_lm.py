@@ -331,9 +331,12 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     if encoded.isEmpty():
         return spark.createDataFrame([], result)
     found, sizes = find_classes(encoded, bits, folder)
-    answers = _written(found, f"{folder}/classes").schema
-    encoded, answers = (spark.read.schema(kind).parquet(f"{folder}/{name}")
-                        for kind, name in ((_ENCODED, "texts"), (answers, "classes")))
-    texts = encoded.drop("model").groupBy("chunk").cogroup(answers.groupBy("chunk"))
-    model = np.concatenate((_summed(texts.applyInArrow(_transitions, "model array<double>")), sizes))
-    return texts.applyInArrow(_score(model), result)
+    answers = _written(found, f"{folder}/classes")
+
+    def by_chunk(session: SparkSession):
+        stored = [session.read.schema(df.schema).parquet(f"{folder}/{name}").drop("model").groupBy("chunk")
+                  for df, name in ((encoded, "texts"), (answers, "classes"))]
+        return stored[0].cogroup(stored[1])
+
+    bigrams = by_chunk(encoded.sparkSession).applyInArrow(_transitions, "model array<double>")
+    return by_chunk(spark).applyInArrow(_score(np.concatenate((_summed(bigrams), sizes))), result)
