@@ -122,33 +122,3 @@ SELECT DISTINCT a.palavra_chave AS chave_contida, a.b AS marca_contida, o.palavr
        o.b AS marca_maior
 FROM e a JOIN e o ON a.k <> '' AND contains(o.k, a.k) AND a.b <> o.b AND (a.k <> o.k OR a.b < o.b)
 """
-
-BRAND_RESOLUTION_COVERAGE_SQL = f"""
-WITH w AS (
-  SELECT * FROM associados WHERE placa IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY cpf ORDER BY ingested_at DESC, {order_rest(ASSOCIADOS)}) = 1
-),
-d AS (
-  SELECT {akey('palavra_chave')} AS kw, replace(marca_normalizada, '-', ' ') AS brand
-  FROM ref_marcas WHERE palavra_chave IS NOT NULL
-),
-m AS (
-  SELECT w.cpf AS k, d.brand,
-         row_number() OVER (PARTITION BY w.cpf ORDER BY length(d.kw) DESC, d.brand ASC NULLS LAST) AS r
-  FROM w JOIN d ON contains({akey('w.modelo')}, d.kw)
-),
-v AS (
-  SELECT CASE WHEN {up('w.marca')} NOT IN ('OUTROS', 'IMP/OUTROS') THEN {up('w.marca')} END AS trusted,
-         m.brand,
-         CASE WHEN {up('w.linha')} IN ('CAMINHÃO', 'TERCEIROS', 'MAQUINAS') THEN 'PESADOS'
-              WHEN {up('w.linha')} = 'PARTICULAR' THEN 'LEVES'
-              WHEN {up('w.linha')} = 'GUINDASTE HID VEIC MD 45007' THEN 'CARRETAS'
-              ELSE {up('w.linha')} END AS linha_veiculo
-  FROM w LEFT JOIN m ON m.k IS NOT DISTINCT FROM w.cpf AND m.r = 1
-)
-SELECT linha_veiculo,
-       CASE WHEN trusted IS NOT NULL THEN 'DECLARADA' WHEN brand IS NOT NULL THEN 'DICIONARIO' ELSE 'PADRAO' END
-         AS origem,
-       count(*) AS veiculos, count(DISTINCT coalesce(trusted, brand, 'OUTROS')) AS marcas
-FROM v GROUP BY 1, 2
-"""

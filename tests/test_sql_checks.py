@@ -21,7 +21,6 @@ CHECKS = {
     "unknown_installer_names": audits_sql.UNKNOWN_INSTALLER_NAMES_SQL,
     "brand_keyword_matches": audits_sql.BRAND_KEYWORD_MATCHES_SQL,
     "brand_dictionary_overlaps": audits_sql.BRAND_DICTIONARY_OVERLAPS_SQL,
-    "brand_resolution_coverage": audits_sql.BRAND_RESOLUTION_COVERAGE_SQL,
     "contract_status_history": analytics_sql.CONTRACT_STATUS_HISTORY_SQL,
     "plate_lifecycle": analytics_sql.PLATE_LIFECYCLE_SQL,
     "monthly_churn": analytics_sql.MONTHLY_CHURN_SQL,
@@ -29,8 +28,7 @@ CHECKS = {
     "member_contact_changes": operations_sql.MEMBER_CONTACT_CHANGES_SQL,
 }
 
-CORE = ["contract_status_history", "plate_lifecycle", "monthly_churn", "money_parse_audit", "device_reuse",
-        "brand_resolution_coverage"]
+CORE = ["contract_status_history", "plate_lifecycle", "monthly_churn", "money_parse_audit", "device_reuse"]
 
 
 @pytest.mark.parametrize("name", sorted(CHECKS))
