@@ -77,18 +77,24 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     Files have a header; fields may be quoted with doubled inner quotes; an
     empty field, quoted or not, is NULL; nothing is trimmed. The load time
     ``ingested_at`` ('yyyy-MM-dd HH:mm:ss.SSSSSS UTC') is read from the file
-    when present and stamped with the read time otherwise.
+    when present and stamped with the read time when it is empty or the files
+    do not have the column. An unreadable load time fails the read: stamped as
+    new, its row would replace all others of its key.
     """
-    text = T.StructType([T.StructField(c, T.StringType()) for c in COLUMNS[table]])
+    stamped = "ingested_at" in COLUMNS[table] and "ingested_at" not in spark.read.csv(path, header=True).columns
+    text = T.StructType([T.StructField(c, T.StringType()) for c in COLUMNS[table] if not stamped or c != "ingested_at"])
     raw = spark.read.csv(path, schema=text, header=True, quote='"', escape='"', encoding="UTF-8",
                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                          enforceSchema=False, multiLine=False)
+    if stamped:
+        raw = raw.withColumn("ingested_at", F.lit(None).cast("string"))
     cols = []
     for c in COLUMNS[table]:
         value = F.when(F.col(c) != "", F.col(c))
         if c == "ingested_at":
             instant = F.concat(F.regexp_replace(value, r" UTC$", ""), F.lit("+00:00"))
-            value = F.coalesce(F.try_to_timestamp(instant, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")),
-                               F.current_timestamp())
+            read = F.try_to_timestamp(instant, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+            unreadable = F.raise_error(F.concat(F.lit("unreadable load time: "), value)).cast("timestamp")
+            value = F.when(value.isNull(), F.current_timestamp()).otherwise(F.coalesce(read, unreadable))
         cols.append(value.alias(c))
     return raw.select(*cols)

@@ -32,6 +32,21 @@ def test_read_csv_files(spark, tmp_path):
     assert rows[0]["ingested_at"] == dt.datetime(2024, 3, 5, 10, 0, 0, 1)
 
 
+def test_read_csv_load_times(spark, tmp_path):
+    # Made-up register files: an empty load time, an unreadable one, and no such column.
+    names = COLUMNS["instaladores"]
+    row = "OFICINA X" + "," * (len(names) - 2)
+    for name, lines in {"empty": [",".join(names), row + ","], "bad": [",".join(names), row + ",yesterday"],
+                        "none": [",".join(names[:-1]), row]}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    for name in ("empty", "none"):
+        found = read_csv(spark, str(tmp_path / f"{name}.csv"), "instaladores").collect()
+        assert len(found) == 1 and found[0]["instalador"] == "OFICINA X"
+        assert abs(found[0]["ingested_at"] - dt.datetime.now()) < dt.timedelta(hours=1)
+    with pytest.raises(Exception, match="unreadable load time: yesterday"):
+        read_csv(spark, str(tmp_path / "bad.csv"), "instaladores").collect()
+
+
 def test_warehouse_replace_is_idempotent(spark):
     wh = Warehouse(spark, run_folder(spark, "warehouse-test"))
     df = spark.range(5).withColumn("x", F.col("id") * 2)
