@@ -32,6 +32,7 @@ from fleetmart.plans import (
     payouts,
     sharing,
     silver,
+    trackers,
 )
 from fleetmart.plans.daily import daily_load
 from fleetmart.plans.refresh import SILVER_TABLES, WarehouseBuild
@@ -332,6 +333,11 @@ def monthly_churn(spark: SparkSession, root: str) -> DataFrame:
     return analytics.monthly_churn(Bronze(spark, root).associados())
 
 
+def contract_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of contracts alive after each month since their start, per vehicle class."""
+    return analytics.contract_survival(Bronze(spark, root).associados(), _build(spark, root).dim_veiculos_por_placa())
+
+
 def late_logistics_rows(spark: SparkSession, root: str) -> DataFrame:
     """Logistics reports loaded more than 30 days after their latest event, per load month."""
     return analytics.late_logistics_rows(Bronze(spark, root).base_frota())
@@ -446,6 +452,11 @@ def device_plate_components(spark: SparkSession, root: str) -> DataFrame:
     return graphs.device_plate_components(Bronze(spark, root).base_frota())
 
 
+def tracker_vehicle_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Which tracker was in which vehicle and when, and what ended it."""
+    return trackers.tracker_vehicle_periods(Bronze(spark, root).base_frota())
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_files(root: str, table: str) -> str:

@@ -6,10 +6,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmart.functions import days_between, digits_only, month_key, parse_date, plate, up, utc_date, utc_month
+from fleetmart.functions import days_between, digits_only, month_key, parse_date, plate, up, utc_date, utc_month, utc_wall_clock
 from fleetmart.operators.metrics import count_when, safe_ratio
 from fleetmart.plans.gold import CANCELLED, LIVE
 from fleetmart.session import shared_dir
@@ -80,12 +80,16 @@ def plate_lifecycle(base_frota: DataFrame) -> DataFrame:
         days_between("primeira_entrega", "primeira_instalacao").cast("int").alias("dias_ate_instalacao"))
 
 
+def _contract_spans(associados: DataFrame) -> DataFrame:
+    """First load and first cancelled load (if any) of every cleaned plate."""
+    return (associados.withColumn("_p", plate("placa")).where(_valid(F.col("_p")))
+            .groupBy("_p").agg(F.min("ingested_at").alias("start"),
+                               F.min(F.when(up("situacao") == CANCELLED, F.col("ingested_at"))).alias("cancel")))
+
+
 def monthly_churn(associados: DataFrame) -> DataFrame:
     """New plates (first load month) and cancelled plates (first 'INATIVO' load month) per month."""
-    per_plate = (associados.withColumn("_p", plate("placa")).where(_valid(F.col("_p")))
-                 .groupBy("_p").agg(F.min("ingested_at").alias("start"),
-                                    F.min(F.when(up("situacao") == CANCELLED, F.col("ingested_at"))).alias("cancel")))
-    events = per_plate.select(F.explode(F.array(
+    events = _contract_spans(associados).select(F.explode(F.array(
         F.struct(utc_month("start").alias("mes"), F.lit(1).alias("novo"), F.lit(0).alias("cancelado")),
         F.struct(utc_month("cancel").alias("mes"), F.lit(0).alias("novo"), F.lit(1).alias("cancelado")),
     )).alias("e")).select("e.*").where(F.col("mes").isNotNull())
@@ -93,6 +97,34 @@ def monthly_churn(associados: DataFrame) -> DataFrame:
                                      F.sum("cancelado").cast("bigint").alias("cancelados"))
 
 
+def contract_survival(associados: DataFrame, dim_veiculos_por_placa: DataFrame) -> DataFrame:
+    """Share of contracts alive after each month since their start, per vehicle class (Kaplan-Meier estimate).
+
+    A running contract counts as at risk until the last load month and never as cancelled. Contracts are first counted
+    by class and length; everything after that works on a few rows per class.
+    """
+    def month(ts: str) -> Column:
+        at = utc_wall_clock(ts)
+        return F.year(at) * 12 + F.month(at)
+
+    last = associados.agg(F.max(month("ingested_at"))).first()[0]
+    length = F.coalesce(month("cancel"), F.lit(last)) - month("start")
+    classes = dim_veiculos_por_placa.select(F.col("placa").alias("_p"), "linha_veiculo")
+    counted = (_contract_spans(associados).where("start IS NOT NULL").join(classes, "_p", "left")
+               .groupBy("linha_veiculo", length.alias("_length"))
+               .agg(F.count("*").alias("_ended"), F.count("cancel").alias("_cancelled")))
+    longest_first = Window.partitionBy("linha_veiculo").orderBy(F.desc("_length"))
+    by_length = Window.partitionBy("linha_veiculo").orderBy("_length")
+    # Months in which no contract ended have the same contracts at risk as the next month in which one did.
+    months = F.sequence(F.coalesce(F.lag("_length").over(by_length) + 1, F.lit(0)), F.col("_length"))
+    table = (counted.withColumns({"em_risco": F.sum("_ended").over(longest_first), "_months": months})
+             .select("linha_veiculo", F.explode("_months").alias("mes"), "em_risco",
+                     F.when(F.col("mes") == F.col("_length"), F.col("_cancelled")).otherwise(0).alias("cancelados")))
+    alive = F.product(1 - F.col("cancelados") / F.col("em_risco"))
+    return table.withColumn("sobrevivencia",
+                            alive.over(Window.partitionBy("linha_veiculo").orderBy("mes")))
+
+
 def late_logistics_rows(base_frota: DataFrame) -> DataFrame:
     """Per load month: reports, reports loaded more than 30 days after their latest event, and the worst delay."""
     latest_event = F.greatest(parse_date("dt_envio", what="ship date"), parse_date("dt_entrega", what="delivery date"),
