@@ -34,7 +34,7 @@ from fleetmart.plans import (
     silver,
     trackers,
 )
-from fleetmart.plans.daily import daily_load
+from fleetmart.plans.daily import daily_load, is_loaded, withdraw
 from fleetmart.plans.refresh import SILVER_TABLES, WarehouseBuild
 from fleetmart.plans.refresh import refresh_warehouse as _refresh
 from fleetmart.session import HOME_SETTING, job_folder
@@ -135,6 +135,21 @@ def daily_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     return daily_load(spark, root, Bronze(spark, root).arquivos_csv(), Warehouse(spark, job_folder(spark, "daily", root)))
 
 
+def withdraw_delivery(spark: SparkSession, root: str, files: list[str] | None = None) -> DataFrame:
+    """Delivered files taken back out of the standing warehouse; what that changed in every table.
+
+    By default the last logistics file by name.
+    """
+    lines = Bronze(spark, root).arquivos_csv()
+    warehouse = Warehouse(spark, job_folder(spark, "daily", root))
+    if not is_loaded(warehouse):
+        daily_load(spark, root, lines, warehouse)
+    if files is None:
+        last = lines.where(F.col("arquivo").startswith("base_frota_")).agg(F.max("arquivo")).first()[0]
+        files = [last] if last else []
+    return withdraw(spark, root, files, warehouse)
+
+
 # ---------------------------------------------------------------- dashboards
 
 def partner_efficiency(spark: SparkSession, root: str) -> DataFrame:
