@@ -2,8 +2,8 @@
 
 A text becomes a vector of its hashed byte trigrams, weighted by TF-IDF and normalised to length one. Each language
 has several centroids, found by clustering vectors of labelled texts, and a text gets the language of the centroid
-with the largest cosine. A text that is further from its centroid than any labelled text of that language was, by a
-wide margin, is rejected, as are texts without a letter.
+with the largest cosine. A text that is much further from its centroid than labelled texts of that language are, which
+took no part in the clustering, is rejected, as are texts without a letter.
 
 The model is fitted on at most ``TEXTS_PER_LANGUAGE`` labelled texts of each language, chosen by a hash of their id;
 prediction reads every whole text. Vectors have a fixed size, so a very long text costs no more memory than a short
@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmart.llm.rows import stored, text_key
+from fleetmart.llm.rows import named_rows, stored, text_key
 from fleetmart.llm.words import text_bytes
 
 TEXTS_PER_LANGUAGE = 300
 CENTROIDS_PER_LANGUAGE = 4
 FEATURES = 4096
-# A text is rejected below this share of the smallest cosine that a labelled text of the language had.
-REJECT_SHARE = 0.25
+# A text is rejected below this share of the cosine that all but one in twenty labelled texts of the language reach.
+REJECT_SHARE = 1 / 6
+REJECT_QUANTILE = 0.05
 UNDETERMINED = "und"
 _SLICE = 1 << 20
 # Bytes other than ASCII letters and parts of longer characters count as a space.
@@ -71,6 +72,19 @@ def cluster(vectors: np.ndarray, count: int = CENTROIDS_PER_LANGUAGE, rounds: in
     return centroids
 
 
+def rejection_limit(vectors: np.ndarray) -> float:
+    """Cosine below which a text is rejected, from every fifth of the language's unit vectors against the others.
+
+    Copies count once. A language with a single text has no limit.
+    """
+    vectors = np.unique(vectors, axis=0)
+    left_out = np.arange(len(vectors)) % 5 == 0
+    if left_out.all():
+        return 0.0
+    cosines = (vectors[left_out] @ cluster(vectors[~left_out]).T).max(axis=1)
+    return float(np.quantile(cosines, REJECT_QUANTILE)) * REJECT_SHARE
+
+
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = [trigram_counts(text).tobytes() for text in text_bytes(batch.column(1))]
@@ -107,7 +121,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     def centroids(group: pa.Table) -> pa.Table:
         units = _unit(np.stack([np.frombuffer(v, dtype=np.float32) for v in group["vector"].to_pylist()]) * weights)
         centres = cluster(units[np.lexsort(units.T[:8])]).astype(np.float32)
-        limit = float((units @ centres.T).max(axis=1).min()) * REJECT_SHARE
+        limit = rejection_limit(units)
         return pa.table({"lang": [group["lang"][0].as_py()] * len(centres), "limit": [limit] * len(centres),
                          "centroid": [c.tobytes() for c in centres]})
 
@@ -153,7 +167,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language could be told, all columns unchanged; learns from the table's own labels."""
     found = identify_languages(docs, fit(docs))
-    keyed = docs.withColumn("_text_key", text_key())
-    out = found.where("rejected").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return keyed.join(out, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")),
-                      "left_anti").select(docs.columns)
+    out = found.where("rejected").select("doc_id", "text_key").distinct()
+    return named_rows(docs).join(out, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")),
+                                 "left_anti").select("row.*")

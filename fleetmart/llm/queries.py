@@ -23,7 +23,7 @@ from fleetmart.llm.pieces import encode_pieces
 from fleetmart.llm.ranked_search import search_texts
 from fleetmart.llm.repeats import remove_repeated_passages
 from fleetmart.llm.simhash import near_duplicate_groups
-from fleetmart.llm.token_totals import TokenTotals, count_tokens, signed_changes
+from fleetmart.llm.token_totals import TokenTotals, changed_documents, count_tokens, signed_changes
 from fleetmart.session import run_folder
 
 
@@ -95,12 +95,19 @@ def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     return encode_pieces(_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
-def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version after loading all documents."""
+def token_totals(spark: SparkSession, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, after a corpus went from one version to the next.
+
+    The first version is counted in full, the next one only where it differs. Its batch is sent twice, as after a lost
+    reply, and counts once.
+    """
     version = "word_bpe_49k"
-    counted = count_tokens(_table(spark, root, "documents"), tokenizer_file(f"{version}.json"), version)
+    file = tokenizer_file(f"{version}.json")
     totals = TokenTotals(spark, run_folder(spark, "token-totals"))
-    totals.commit("documents", signed_changes(counted))
+    totals.commit("first version", signed_changes(count_tokens(before, file, version)))
+    changes = signed_changes(*(count_tokens(rows, file, version) for rows in changed_documents(before, after)))
+    for _ in range(2):
+        totals.commit("next version", changes)
     return totals.read()
 
 

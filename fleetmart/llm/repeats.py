@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetmart.llm.chunks import in_chunks, pack_flags, slices, unpack_flags
 from fleetmart.llm.words import text_bytes, window_hashes, word_hashes
@@ -194,6 +195,6 @@ def remove_repeated_passages(docs: DataFrame, keep_layout: bool = False) -> Data
     earlier = (texts.cogroup(hits.groupBy("chunk"))
                .applyInArrow(_extend(bits), "bucket int, chunk int, hashes binary, docs binary")
                .groupBy("bucket").applyInArrow(_earliest, _HITS))
-    kind = rows.schema["rest"].dataType.simpleString()
-    return texts.cogroup(hits.unionByName(earlier).groupBy("chunk")).applyInArrow(
-        _remove(bits, keep_layout), f"rest {kind}, n_words long, n_removed long, kept_text string")
+    result = (StructType().add(rows.schema["rest"]).add("n_words", "long").add("n_removed", "long")
+              .add("kept_text", "string"))
+    return texts.cogroup(hits.unionByName(earlier).groupBy("chunk")).applyInArrow(_remove(bits, keep_layout), result)

@@ -19,11 +19,15 @@ def text_key() -> F.Column:
     return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def named_rows(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as a struct ``row``, whatever its columns are called, with ``_id`` and ``_key`` beside it."""
+    return docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), text_key().alias("_key"))
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs`` for every (doc_id, text_key) in ``kept``, with the columns of ``docs`` unchanged."""
     kept = kept.select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_text")).distinct()
-    keyed = docs.withColumn("_text_key", text_key())
-    found = keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id"))
-                       & (F.col("_text_key") == F.col("_kept_text")), "left_semi")
-    same = Window.partitionBy("doc_id", "_text_key").orderBy(F.lit(0))
-    return found.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select(docs.columns)
+    found = named_rows(docs).join(kept, F.col("_id").eqNullSafe(F.col("_kept_id"))
+                                  & (F.col("_key") == F.col("_kept_text")), "left_semi")
+    same = Window.partitionBy("_id", "_key").orderBy(F.lit(0))
+    return found.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").select("row.*")

@@ -55,6 +55,24 @@ def signed_changes(added: DataFrame | None, removed: DataFrame | None = None) ->
             .where("documents != 0 OR tokens != 0"))
 
 
+def changed_documents(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows to add and rows to remove to get from one version of a documents table to the next.
+
+    Only rows whose id, text, source or language changed have to be counted again. A repeated row counts by its copies.
+    """
+    def keyed(docs: DataFrame) -> DataFrame:
+        key = F.xxhash64(F.struct("source", "lang", "text"), F.col("text").isNull(), F.col("source").isNull())
+        return docs.select("text", "source", "lang", F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"),
+                           key.alias("_key"))
+
+    before, after = keyed(before), keyed(after)
+    changed = (after.select("_id", "_key", F.lit(1).alias("_sign"))
+               .unionByName(before.select("_id", "_key", F.lit(-1).alias("_sign")))
+               .groupBy("_id", "_key").agg(F.sum("_sign").alias("_more")).where("_more != 0"))
+    added, removed = (docs.join(changed, ["_id", "_key"], "left_semi").drop("_id", "_key") for docs in (after, before))
+    return added, removed
+
+
 class TokenTotals:
     """The totals kept in a folder that all executors share."""
 

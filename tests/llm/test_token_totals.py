@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from fleetmart.llm.token_totals import TokenTotals, count_tokens, signed_changes
+from fleetmart.llm.token_totals import TokenTotals, changed_documents, count_tokens, signed_changes
 
 
 def test_totals_follow_inserts_deletes_and_revisions(spark, word_tokenizer, tmp_path):
@@ -30,3 +30,16 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, word_tokenizer, tmp_
         str(tmp_path / "totals/commits"))
     assert TokenTotals(spark, str(tmp_path / "totals")).read().count() == 3
     assert now() == {("a", "en", "v1"): (1, 0), ("a", "en", "v2"): (1, 3), (None, None, "v1"): (1, 1)}
+
+
+def test_only_changed_documents_are_counted_again(spark):
+    columns = "doc_id long, text string, source string, lang string"
+    same = [(1, "same", "a", "en"), (None, None, None, None), (5, "twice", "a", "en")]
+    before = spark.createDataFrame(same + [(2, "old", "a", "en"), (3, "gone", "a", "en"), (6, "x", None, "en")], columns)
+    after = spark.createDataFrame(same + [(2, "new", "a", "en"), (4, "", "b", None), (6, "x", "en", None)], columns)
+    added, removed = (sorted(map(str, (tuple(r) for r in rows.collect()))) for rows in changed_documents(before, after))
+    assert added == ["('', 'b', None)", "('new', 'a', 'en')", "('x', 'en', None)"]
+    assert removed == ["('gone', 'a', 'en')", "('old', 'a', 'en')", "('x', None, 'en')"]
+    # One of two copies goes: both versions of it are counted, which leaves one less.
+    added, removed = changed_documents(after.union(after.where("doc_id = 5")), after)
+    assert (added.count(), removed.count()) == (1, 2)
