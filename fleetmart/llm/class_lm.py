@@ -35,6 +35,8 @@ from fleetmart.session import run_folder
 
 CLASSES = 32
 CHUNKS_PER_PARTITION = 1024
+# A task writes and reads a row group in one piece, so that few chunks are in its memory however many it has.
+FEW_ROWS = {"parquet.block.row.count.limit": 4}
 FREE_ROUNDS = 3  # rounds in which all words may move
 SETTLED = 0.03  # share of tokens whose words still move when the classes count as found
 LEAST_GAIN = 1e-4  # share by which the information in class neighbours has to rise, for each half of the words
@@ -275,8 +277,8 @@ def _round_session(spark: SparkSession) -> SparkSession:
     return session
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("compression", "zstd").parquet(path)
+def _written(df: DataFrame, path: str, **options: int) -> DataFrame:
+    df.write.options(compression="zstd", **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -324,7 +326,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     folder = run_folder(spark, "classes")
     _, _, bits = chunks.in_chunks(rows)
     _written(rows.withColumn("part", F.spark_partition_id()).mapInArrow(_encode_partition(chunks.CHUNK_BYTES), _ENCODED),
-             f"{folder}/texts")
+             f"{folder}/texts", **FEW_ROWS)
     encoded = _round_session(spark).read.schema(_ENCODED).parquet(f"{folder}/texts")
     result = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
               "score double")
