@@ -50,3 +50,17 @@ def test_scorecard_filter_reaches_the_scan(build):
 def test_small_installer_register_is_broadcast(build):
     plan = plan_of(gold.agg_ranking_parceiros(build.fct_instalacoes(), build.dim_instaladores()))
     assert "BroadcastHashJoin" in plan
+
+
+def test_columns_that_decide_nothing_stay_behind(build):
+    bronze = build.bronze
+    assert "chassi" not in plan_of(silver.dim_associados(bronze.associados()))
+    assert "situacao" not in plan_of(silver.dim_veiculos(bronze.associados(), bronze.ref_marcas()))
+    assert "dt_envio" not in plan_of(silver.dim_dispositivos(bronze.base_frota()))
+
+
+def test_keys_are_made_after_the_joins(build):
+    bronze = build.bronze
+    fact = silver.fct_instalacoes(bronze.associados(), bronze.base_frota(), build.dim_veiculos(), build.dim_instaladores())
+    final, *below = plan_of(fact).split("Join")
+    assert "md5" in final and not any("md5" in part for part in below)
