@@ -35,6 +35,7 @@ from fleetmart.operators.joins import broadcast_if_small
 from fleetmart.operators.keywords import match_keywords
 from fleetmart.plans.gold import CANCELLED, LIVE
 from fleetmart.plans.silver import PLACEHOLDER_BRANDS
+from fleetmart.sources.warehouse import Warehouse
 
 
 def _one_per_installation(fact: DataFrame) -> DataFrame:
@@ -87,8 +88,11 @@ def predict_cancellation(fact: DataFrame, dim_veiculos: DataFrame, dim_associado
         filled = filled.withColumn(f"{c}_nulo", F.col(c).isNull().cast("double"))
     filled = filled.fillna(0.0, subset=CANCELLATION_NUMBERS)
     filled = filled.withColumn("valor_fipe", F.log1p(F.greatest(F.col("valor_fipe"), F.lit(0.0))))
+    # Stored, because the steps of the fit and the scores each read them.
+    filled = Warehouse.for_run(fact.sparkSession, "cancellation").write(filled, "silver", "exemplos")
 
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CANCELLATION_CATEGORIES]
+    indexer = StringIndexer(inputCols=CANCELLATION_CATEGORIES, handleInvalid="keep",
+                            outputCols=[f"{c}_i" for c in CANCELLATION_CATEGORIES])
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CANCELLATION_CATEGORIES],
                             outputCols=[f"{c}_v" for c in CANCELLATION_CATEGORIES], handleInvalid="keep")
     assembler = VectorAssembler(
@@ -96,7 +100,7 @@ def predict_cancellation(fact: DataFrame, dim_veiculos: DataFrame, dim_associado
         + [f"{c}_nulo" for c in CANCELLATION_NUMBERS], outputCol="features")
     model = LogisticRegression(maxIter=50, regParam=0.01, elasticNetParam=0.0)
     train = filled.where(~_held_out("id_instalacao", held_out_suffix))
-    fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(train)
+    fitted = Pipeline(stages=[indexer, encoder, assembler, model]).fit(train)
     scored = fitted.transform(filled)
     return scored.select(
         "id_instalacao",
