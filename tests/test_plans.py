@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from fleetmart.operators.dedup import keep_latest
-from fleetmart.plans import gold, silver
+from fleetmart.plans import audits, gold, silver
 from fleetmart.plans.refresh import WarehouseBuild
 from fleetmart.sources.bronze import Bronze
 
@@ -64,3 +64,8 @@ def test_keys_are_made_after_the_joins(build):
     fact = silver.fct_instalacoes(bronze.associados(), bronze.base_frota(), build.dim_veiculos(), build.dim_instaladores())
     final, *below = plan_of(fact).split("Join")
     assert "md5" in final and not any("md5" in part for part in below)
+
+
+def test_fact_keys_are_counted_before_they_move(build):
+    dimensions = {"id_associado": build.dim_associados(), "id_veiculo": build.dim_veiculos()}
+    assert plan_of(audits.fact_key_integrity(build.fct_instalacoes(), dimensions)).count("Join") == 1
