@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions import digits_only, plate, up
-from fleetmart.operators.following import later_other, with_later, with_later_values
+from fleetmart.operators.following import later_other, long_histories, with_later, with_later_values
 from fleetmart.session import shared_dir
 
 STOCK, NO_PLATE = "ESTOQUE", "SEM PLACA"
@@ -36,19 +36,20 @@ def tracker_vehicle_periods(base_frota: DataFrame) -> DataFrame:
     shared_dir(base_frota.sparkSession)
     reports = reports.checkpoint()  # read once per kind of ending
     vehicles = reports.where("NOT stock")
+    long_placa, long_imei = (long_histories(reports.where(f"{key} IS NOT NULL"), key) for key in ("placa", "imei"))
 
     # Removals that name the tracker.
-    pairs = vehicles.where("imei IS NOT NULL").groupBy("placa", "imei", "at").agg(
+    pairs = vehicles.where("imei IS NOT NULL AND (installed OR removed)").groupBy("placa", "imei", "at").agg(
         F.max("installed").alias("installed"), F.max("removed").alias("removed"))
-    pairs = with_later(pairs, ["placa", "imei"], "at", _removal=F.when(F.col("removed"), F.col("at")))
+    pairs = with_later(pairs, ["placa", "imei"], "at", long_imei, _removal=F.when(F.col("removed"), F.col("at")))
     installations = pairs.where("installed").select(
         "placa", "imei", "at", F.when(F.col("removed"), F.col("at")).otherwise(F.col("_removal")).alias("_named"))
 
     # Removals that name no tracker, and other trackers in the same vehicle.
-    by_vehicle = vehicles.groupBy("placa", "at").agg(
+    by_vehicle = vehicles.where("installed AND imei IS NOT NULL OR removed AND imei IS NULL").groupBy("placa", "at").agg(
         F.max(F.expr("removed AND imei IS NULL")).alias("_gone"),
         _only("imei", "installed").alias("_tracker"))
-    by_vehicle = with_later_values(by_vehicle.where("_gone OR _tracker IS NOT NULL"), ["placa"], "at", "_tracker",
+    by_vehicle = with_later_values(by_vehicle, ["placa"], "at", "_tracker", long_placa,
                                    _unnamed=F.when(F.col("_gone"), F.col("at")))
     in_vehicle = installations.join(by_vehicle, ["placa", "at"]).select(
         "placa", "imei", "at",
@@ -58,7 +59,7 @@ def tracker_vehicle_periods(base_frota: DataFrame) -> DataFrame:
     # The tracker in stock or in another vehicle.
     by_tracker = reports.where("imei IS NOT NULL").groupBy("imei", "at").agg(
         F.max("stock").alias("_stocked"), _only("placa", "NOT stock").alias("_vehicle"))
-    by_tracker = with_later_values(by_tracker, ["imei"], "at", "_vehicle",
+    by_tracker = with_later_values(by_tracker, ["imei"], "at", "_vehicle", long_imei,
                                    _stock=F.when(F.col("_stocked"), F.col("at")))
     ends = in_vehicle.join(by_tracker, ["imei", "at"]).withColumn("_moved", later_other(F.col("placa")))
 
