@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.llm.tokens import WordTokenizer
@@ -24,6 +24,8 @@ from fleetmart.llm.words import text_bytes
 KEYS = ["source", "lang", "tokenizer"]
 _CHANGES = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
 _COMMITS = "batch string, attempt string"
+# Bits that tell changed documents from others: enough for some ten million changes, and 8 MB in all.
+FILTER_BITS = 1 << 26
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, version: str) -> DataFrame:
@@ -55,10 +57,29 @@ def signed_changes(added: DataFrame | None, removed: DataFrame | None = None) ->
             .where("documents != 0 OR tokens != 0"))
 
 
+def _bit_of(key: str) -> tuple[Column, Column]:
+    """Which bitmap, and which bit of it, a hash has."""
+    number = F.pmod(F.col(key), F.lit(FILTER_BITS)) + 1
+    return F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key``, a 64-bit hash, is not in ``wanted``.
+
+    A set bit stands for each wanted hash. The bitmaps go to all rows, so that no row moves; they take 8 MB at most.
+    """
+    bucket, position = _bit_of(key)
+    marks = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    byte = F.substring("_bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (position % 8).cast("int")) == 1
+    return rows.join(F.broadcast(marks), (bucket == F.col("_bucket")) & is_set, "left_semi")
+
+
 def changed_documents(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows to add and rows to remove to get from one version of a documents table to the next.
 
     Only rows whose id, text, source or language changed have to be counted again. A repeated row counts by its copies.
+    Texts that did not change stay where they are, but for a few.
     """
     def keyed(docs: DataFrame) -> DataFrame:
         key = F.xxhash64(F.struct("source", "lang", "text"), F.col("text").isNull(), F.col("source").isNull())
@@ -69,7 +90,8 @@ def changed_documents(before: DataFrame, after: DataFrame) -> tuple[DataFrame, D
     changed = (after.select("_id", "_key", F.lit(1).alias("_sign"))
                .unionByName(before.select("_id", "_key", F.lit(-1).alias("_sign")))
                .groupBy("_id", "_key").agg(F.sum("_sign").alias("_more")).where("_more != 0"))
-    added, removed = (docs.join(changed, ["_id", "_key"], "left_semi").drop("_id", "_key") for docs in (after, before))
+    added, removed = (possible_matches(docs, changed, "_key").join(changed, ["_id", "_key"], "left_semi")
+                      .drop("_id", "_key") for docs in (after, before))
     return added, removed
 
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
-from fleetmart.llm.token_totals import TokenTotals, changed_documents, count_tokens, signed_changes
+from pyspark.sql import functions as F
+
+from fleetmart.llm.token_totals import TokenTotals, changed_documents, count_tokens, possible_matches, signed_changes
 
 
 def test_totals_follow_inserts_deletes_and_revisions(spark, word_tokenizer, tmp_path):
@@ -43,3 +45,15 @@ def test_only_changed_documents_are_counted_again(spark):
     # One of two copies goes: both versions of it are counted, which leaves one less.
     added, removed = changed_documents(after.union(after.where("doc_id = 5")), after)
     assert (added.count(), removed.count()) == (1, 2)
+
+
+def test_unchanged_texts_are_left_out_before_they_move(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("key"))
+    wanted = rows.where("id % 100 = 7")
+    found = {row.id for row in possible_matches(rows, wanted.select("key"), "key").collect()}
+    assert {row.id for row in wanted.collect()} <= found and len(found) < 210
+    assert possible_matches(rows, wanted.limit(0), "key").isEmpty()
+    # The rows are filtered where they are read.
+    after = spark.createDataFrame([(1, "a", "s", "en")], "doc_id long, text string, source string, lang string")
+    for part in changed_documents(after, after):
+        assert "BroadcastHashJoin" in part._jdf.queryExecution().executedPlan().toString()
