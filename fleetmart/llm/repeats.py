@@ -33,6 +33,16 @@ _LAST = np.iinfo(np.int64).max
 _HITS = "chunk int, step int, bucket int, flags binary"
 
 
+def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and how often each occurs.
+
+    Sorting them takes a small part of the time that ``np.unique`` needs for as many values that hardly repeat.
+    """
+    ordered = np.sort(hashes)
+    first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))[:len(ordered)])
+    return ordered[first], np.diff(first, append=len(ordered))
+
+
 class _Chunk:
     """The words of a chunk's documents, in the order of their ids."""
 
@@ -48,17 +58,17 @@ class _Chunk:
         self.place = at - np.repeat(self.ends - self.counts, self.counts)
         self.doc = np.repeat(ids[self.order], self.counts)
 
-    def blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and hashes of all rolling windows of a block's length, and the distinct hashes in order."""
+    def blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and hashes of all rolling windows of a block's length, the distinct hashes in order and their counts."""
         hashes = window_hashes(self.words, BLOCK)
         starts = np.flatnonzero(self.room[:len(hashes)] >= BLOCK)
         hashes = hashes[starts]
-        return starts, hashes, np.unique(hashes)
+        return starts, hashes, *_distinct(hashes)
 
     def windows(self, hits: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Full windows around anchor hits: starts, distinct hashes in order, place of each start's hash among them,
         and the smallest document of each distinct hash."""
-        starts, hashes, distinct = self.blocks()
+        starts, hashes, distinct, _ = self.blocks()
         found = distinct[_flags(hits, 0, distinct, bits)]
         hit = np.zeros(len(self.words) + 1, dtype=np.int64)
         if len(found):
@@ -94,12 +104,10 @@ def _blocks(bits: int):
     """A chunk's distinct block hashes by bucket: 32 further bits of each, whether it is an anchor, and repeated."""
     def run(table: pa.Table) -> pa.Table:
         chunk = _Chunk(table)
-        starts, hashes, distinct = chunk.blocks()
+        starts, hashes, distinct, counts = chunk.blocks()
         anchor = np.zeros(len(distinct), dtype=bool)
         anchor[np.searchsorted(distinct, hashes[chunk.place[starts] % BLOCK == 0])] = True
-        hashes.sort()
-        again = np.zeros(len(distinct), dtype=bool)
-        again[np.searchsorted(distinct, hashes[1:][hashes[1:] == hashes[:-1]])] = True
+        again = counts > 1
         prints = ((distinct << np.uint64(bits)) >> np.uint64(32)).astype("<u4")
         name = table["chunk"][0].as_py()
         rows = [(bucket, name, prints[part].tobytes(), pack_flags(anchor[part]), pack_flags(again[part]))

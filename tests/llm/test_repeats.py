@@ -2,9 +2,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
+
+import pyarrow as pa
 
 from fleetmart.llm import chunks
-from fleetmart.llm.repeats import remove_repeated_passages
+from fleetmart.llm.repeats import _Chunk, remove_repeated_passages
 
 
 def plain(rows):
@@ -57,3 +60,17 @@ def test_tables_without_a_repeat(documents):
         got = [(r.rest.doc_id, r.n_words, r.n_removed, r.kept_text)
                for r in remove_repeated_passages(documents(rows)).collect()]
         assert sorted(got) == plain(rows)
+
+
+def test_comparing_blocks_takes_no_longer_than_twice_reading_the_words():
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(1_000)) for _ in range(1_000)]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    times = []
+    for _ in range(3):
+        start = time.process_time()
+        chunk = _Chunk(table)
+        read = time.process_time()
+        chunk.blocks()
+        times.append((time.process_time() - read) / (read - start))
+    assert min(times) < 2
