@@ -1,62 +1,96 @@
-"""Replacing personal values by fictitious ones of the same form, in built-in expressions.
+"""Replacing personal values by fictitious ones of the same form.
 
 The letters and digits of a value are permuted among all values of the same form, under a secret. The permutation is
 made of a mixing step M, a step S that moves the first character on by one, and M undone: no value is left as it was,
 because S leaves none, and no two values meet, because every step can be undone. M is a Feistel network: in each of its
 rounds the characters of one half are moved by amounts drawn from a digest of the secret and the other half, so each
 character depends on all others.
+
+The characters of a whole batch of values are moved at once. That is fast enough to work a replacement out again
+wherever the value occurs, so that no table has to be moved to look it up.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+from xxhash import xxh64_intdigest
 
 from fleetmart.functions.text import col
 
 ROUNDS = 3
+SEED = 42
+DIGITS, ALL = "0-9", "0-9A-Za-z"
+
+# For each byte how many characters there are of its kind (0: stays as it is), and the first of them.
+_KINDS, _FIRST = np.zeros(256, dtype=np.int64), np.zeros(256, dtype=np.int64)
+for _first, _kinds in ((b"0", 10), (b"A", 26), (b"a", 26)):
+    _KINDS[_first[0]:_first[0] + _kinds] = _kinds
+    _FIRST[_first[0]:_first[0] + _kinds] = _first[0]
+
+
+def _drawn(numbers: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """A hash (XXH64) of each 32-bit number under its seed."""
+    one, two, three, five = (np.uint64(prime) for prime in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
+    found = (seeds + five + np.uint64(4)) ^ (numbers.astype(np.uint64) * one)
+    found = ((found << np.uint64(23)) | (found >> np.uint64(41))) * two + three
+    found = (found ^ (found >> np.uint64(33))) * two
+    found = (found ^ (found >> np.uint64(29))) * three
+    return found ^ (found >> np.uint64(32))
 
 
-def _round(state: Column, number: Column, secret: Column) -> Column:
-    """Moves one half of the characters by amounts that the other half decides; a negative number undoes the round."""
-    half = F.floor(F.size(state) / 2).cast("int")
-    left, right = F.slice(state, F.lit(1), half), F.slice(state, half + 1, F.size(state) - half)
-    first = number % 2 == 0
-    fixed = F.when(first, right).otherwise(left)["value"].cast("string")
-    digest = F.sha2(F.concat_ws("/", secret, F.abs(number).cast("string"), fixed), 256)
-    sign = F.signum(number).cast("long")
-    # An array of one, so that the digest is worked out once and not for every character.
-    moved = F.get(F.transform(F.array(digest), lambda drawn: F.transform(
-        F.when(first, left).otherwise(right), lambda character, i: F.struct(
-            F.pmod(character.value + sign * F.shiftrightunsigned(F.xxhash64(drawn, i), 2), character.kinds).alias("value"),
-            character.kinds.alias("kinds")))), F.lit(0))
-    return F.when(first, F.concat(moved, right)).otherwise(F.concat(left, moved))
+def _permute(state: np.ndarray, kinds: np.ndarray, borders: np.ndarray, secrets: list[str]) -> None:
+    """Change the characters in ``state``, those of one value after the other, with ``borders`` around each value."""
+    starts, ends = borders[:-1], borders[1:]
+    middles = starts + (ends - starts) // 2
+    for number in (*range(1, ROUNDS + 1), 0, *range(-ROUNDS, 0)):  # a negative number undoes the round
+        if number == 0:
+            first = starts[starts < ends]
+            state[first] = (state[first] + 1) % kinds[first]
+            continue
+        left, right = (starts, middles), (middles, ends)
+        (low, high), fixed = (left, right) if number % 2 == 0 else (right, left)
+        values = state.tolist()
+        seeds = np.fromiter((xxh64_intdigest(sha256(f"{secret}/{abs(number)}/{values[a:b]}".encode()).hexdigest(), SEED)
+                             for secret, a, b in zip(secrets, *(side.tolist() for side in fixed))),
+                            dtype=np.uint64, count=len(secrets))
+        sizes = high - low
+        place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        at = np.repeat(low, sizes) + place
+        amount = (_drawn(place, np.repeat(seeds, sizes)) >> np.uint64(2)).astype(np.int64) % kinds[at]
+        state[at] = (state[at] + (amount if number > 0 else -amount)) % kinds[at]
 
 
-def _moved_on(state: Column) -> Column:
-    return F.transform(state, lambda character, i: F.struct(
-        F.when(i == 0, F.pmod(character.value + 1, character.kinds)).otherwise(character.value).alias("value"),
-        character.kinds.alias("kinds")))
+@F.arrow_udf(StringType())
+def _disguise(value: pa.Array, secret: pa.Array, counted: pa.Array) -> pa.Array:
+    texts = value.cast(pa.binary()).to_pylist()
+    sizes = np.array([len(text or b"") for text in texts], dtype=np.int64)
+    borders = np.concatenate(([0], np.cumsum(sizes)))
+    data = np.frombuffer(b"".join(text or b"" for text in texts), dtype=np.uint8).copy()
+    kinds = _KINDS[data]
+    letters = np.array([which == ALL for which in counted.to_pylist()], dtype=bool)
+    kinds[(kinds == 26) & ~np.repeat(letters, sizes)] = 0
+    at = np.flatnonzero(kinds)
+    first = _FIRST[data[at]]
+    state = data[at] - first
+    _permute(state, kinds[at], np.searchsorted(at, borders), secret.to_pylist())
+    data[at] = state + first
+    whole, ends = data.tobytes(), borders.tolist()
+    return pa.array([None if text is None else whole[a:b] for text, a, b in zip(texts, ends, ends[1:])],
+                    pa.binary()).cast(pa.string())
 
 
-def disguise(value: str | Column, secret: str, counted: str = "0-9A-Za-z") -> Column:
+def disguise(value: str | Column, secret: str | Column, counted: str | Column = ALL) -> Column:
     """``value`` with each character in ``counted`` replaced by one of its kind; all others stay in their place.
 
-    ``counted`` is '0-9A-Za-z' or '0-9'. Values equal in the counted characters, whatever their case, stay equal, and
-    different ones stay different. A value without such characters stays as it is.
+    ``secret`` and ``counted`` are texts, or columns of them. ``counted`` is '0-9A-Za-z' or '0-9'. Values equal in the
+    counted characters, whatever their case, stay equal, and different ones stay different. A value without such
+    characters stays as it is.
     """
-    value = col(value)
-    characters = F.regexp_extract_all(value, F.lit(f"[{counted}]"), F.lit(0))
-    state = F.transform(characters, lambda character: F.when(character.between("0", "9"), F.struct(
-        (F.ascii(character) - 48).cast("long").alias("value"), F.lit(10).cast("long").alias("kinds"))).otherwise(F.struct(
-            (F.ascii(F.lower(character)) - 97).cast("long").alias("value"), F.lit(26).cast("long").alias("kinds"))))
-    steps = [*range(1, ROUNDS + 1), 0, *range(-ROUNDS, 0)]
-    moved = F.aggregate(F.array(*map(F.lit, steps)), state, lambda current, number: F.when(
-        number == 0, _moved_on(current)).otherwise(_round(current, number, F.lit(secret))))
-    written = F.zip_with(characters, moved, lambda old, new: F.when(
-        new.kinds == 10, F.char(new.value + 48)).when(old.between("A", "Z"), F.char(new.value + 65)).otherwise(
-            F.char(new.value + 97)))
-    between = F.split(value, f"[{counted}]")
-    joined = F.array_join(F.zip_with(between, written, lambda gap, character: F.concat(
-        gap, F.coalesce(character, F.lit("")))), "")
-    return F.when(value.rlike(f"[{counted}]"), joined).otherwise(value)
+    return _disguise(col(value), F.lit(secret), F.lit(counted))

@@ -46,3 +46,21 @@ def test_copies_join_like_the_originals(spark, sf_tiny):
         wanted = sorted(str([values[c].get(v, v) if c in PERSONAL[name] else v for c, v in row.asDict().items()])
                         for row in rows.collect())
         assert wanted == sorted(str(list(row)) for row in fictitious_copy(rows, name, replaced).collect())
+
+
+def test_copies_made_with_the_secret_move_no_rows(spark, sf_tiny):
+    tables = {name: Bronze(spark, sf_tiny).read(name) for name in PERSONAL}
+    replaced = replaced_values(tables, "key").cache()
+    for name, rows in tables.items():
+        copy = fictitious_copy(rows, name, "key")
+        assert "Exchange" not in copy._jdf.queryExecution().executedPlan().toString()
+        looked_up = fictitious_copy(rows, name, replaced)
+        assert copy.columns == rows.columns
+        assert sorted(map(str, copy.collect())) == sorted(map(str, looked_up.collect()))
+
+
+def test_replacements_stay_the_same_under_a_secret(spark):
+    # Numbers and names made up for the test.
+    rows = spark.createDataFrame([("123.456.789-01", "0-9"), ("Ana Exemplo 7", "0-9A-Za-z")], "v string, counted string")
+    found = [row[0] for row in rows.select(disguise("v", "key/field", F.col("counted"))).collect()]
+    assert found == ["462.061.393-69", "Fhc Rsfrzxi 8"]
